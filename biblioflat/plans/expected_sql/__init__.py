@@ -1,0 +1,19 @@
+"""DuckDB SQL that states, independently of Spark, what a query returns.
+
+Each `<query>.sql` file reads the snapshot tables as views named after them
+(work_records, author_records, ..., snapshot_files) and returns the query's rows.
+The test suite runs the SQL with DuckDB and compares it with the Spark query.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def expected_sql() -> dict[str, str]:
+    """Query name -> DuckDB SQL text, for every query that has one."""
+    out = {}
+    for item in sorted(resources.files(__name__).iterdir(), key=lambda p: p.name):
+        if item.name.endswith(".sql"):
+            out[item.name[:-4]] = item.read_text(encoding="utf-8")
+    return out
