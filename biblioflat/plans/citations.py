@@ -17,6 +17,7 @@ from biblioflat.functions.abstract import abstract_text as abstract_text_col
 from biblioflat.functions.fields import ID_PREFIX, entry, nonempty
 from biblioflat.operators.ranking import top_k
 from biblioflat.operators.records import first_seen, require_id
+from biblioflat.plans import flat_tables
 from biblioflat.plans.flat_tables import flat_table
 from biblioflat.session import checkpoint_dir
 from biblioflat.sources.records import read_records
@@ -277,3 +278,92 @@ def top_cited_works(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
               .where(F.col("cited_by_count").isNotNull()))
     ranked = top_k(per_id, [F.col("cited_by_count").desc(), F.col("work_id").asc()], k)
     return ranked.select("work_id", "title", "cited_by_count", F.col("rank").cast("int").alias("rank"))
+
+
+# ---- the same questions stated in DuckDB SQL ------------------------------------------
+
+def _seed_list(seeds: Iterable[str]) -> str:
+    return ", ".join(f"'{s}'" for s in seeds)
+
+
+_DEFAULT_SEED_LIST = _seed_list(DEFAULT_SEEDS)
+
+_TABLES_SQL = (f"refs AS ({flat_tables.WORKS_REFERENCED_WORKS_SQL}), "
+               f"works AS ({flat_tables.WORKS_SQL})")
+
+CITING_WORKS_SQL = f"""
+WITH {_TABLES_SQL}
+SELECT DISTINCT work_id FROM refs WHERE referenced_work_id IN ({_DEFAULT_SEED_LIST})
+"""
+
+CITED_WORKS_SQL = f"""
+WITH {_TABLES_SQL}
+SELECT DISTINCT referenced_work_id AS work_id FROM refs WHERE work_id IN ({_DEFAULT_SEED_LIST})
+"""
+
+CITATION_NETWORK_SQL = f"""
+WITH {_TABLES_SQL}
+SELECT work_id FROM refs WHERE referenced_work_id IN ({_DEFAULT_SEED_LIST})
+UNION
+SELECT referenced_work_id FROM refs WHERE work_id IN ({_DEFAULT_SEED_LIST})
+"""
+
+CITATION_NETWORK_HOPS_SQL = f"""
+WITH RECURSIVE {_TABLES_SQL},
+arcs AS (SELECT work_id AS src, referenced_work_id AS dst FROM refs
+         UNION SELECT referenced_work_id, work_id FROM refs),
+walk(node, hop) AS (
+    SELECT DISTINCT dst, 1 FROM arcs WHERE src = '{ID_PREFIX}W1'
+    UNION
+    SELECT a.dst, w.hop + 1 FROM walk w JOIN arcs a ON a.src = w.node WHERE w.hop < 3
+)
+SELECT node AS work_id, CAST(MIN(hop) AS INTEGER) AS hop FROM walk GROUP BY node
+"""
+
+RETRACTED_WORKS_SQL = f"""
+WITH {_TABLES_SQL},
+r AS (SELECT id, MIN(title) AS title FROM works GROUP BY id HAVING bool_or(is_retracted))
+SELECT r.id AS work_id, r.title,
+       COUNT(DISTINCT e.work_id) FILTER (WHERE e.work_id <> r.id) AS n_citing_works
+FROM r LEFT JOIN refs e ON e.referenced_work_id = r.id
+GROUP BY r.id, r.title
+"""
+
+CITATION_EDGE_CHECKS_SQL = f"""
+WITH {_TABLES_SQL},
+ids AS (SELECT DISTINCT id FROM works)
+SELECT i.id AS work_id, COUNT(e.referenced_work_id) AS n_refs,
+       COUNT(DISTINCT e.referenced_work_id) AS n_distinct_refs,
+       COUNT(*) FILTER (WHERE e.referenced_work_id = i.id) AS n_self,
+       COUNT(DISTINCT e.referenced_work_id) FILTER (WHERE e.referenced_work_id IS NOT NULL
+                                                   AND k.id IS NULL) AS n_dangling
+FROM ids i LEFT JOIN refs e ON e.work_id = i.id LEFT JOIN ids k ON k.id = e.referenced_work_id
+GROUP BY i.id
+"""
+
+DANGLING_REFERENCES_SQL = f"""
+WITH {_TABLES_SQL}
+SELECT referenced_work_id, COUNT(DISTINCT work_id) AS n_citing_works
+FROM refs e WHERE NOT EXISTS (SELECT 1 FROM works w WHERE w.id = e.referenced_work_id)
+GROUP BY referenced_work_id
+"""
+
+CITATION_COUNT_CHECK_SQL = f"""
+WITH {_TABLES_SQL},
+stored AS (SELECT id, MAX(cited_by_count) AS s FROM works GROUP BY id),
+found AS (SELECT referenced_work_id AS id, COUNT(DISTINCT work_id) AS n FROM refs
+          WHERE work_id <> referenced_work_id GROUP BY 1)
+SELECT s.id AS work_id, CAST(s.s AS INTEGER) AS stored_cited_by,
+       COALESCE(f.n, 0) AS n_citing_in_snapshot,
+       CAST(s.s AS BIGINT) - COALESCE(f.n, 0) AS difference
+FROM stored s LEFT JOIN found f ON f.id = s.id
+"""
+
+TOP_CITED_WORKS_SQL = f"""
+WITH {_TABLES_SQL},
+per AS (SELECT id, MAX(cited_by_count) AS c, MIN(title) AS t FROM works GROUP BY id
+        HAVING MAX(cited_by_count) IS NOT NULL),
+ranked AS (SELECT id AS work_id, t AS title, CAST(c AS INTEGER) AS cited_by_count,
+                  CAST(row_number() OVER (ORDER BY c DESC, id) AS INTEGER) AS rank FROM per)
+SELECT * FROM ranked WHERE rank <= 100
+"""

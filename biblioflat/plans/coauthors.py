@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from biblioflat.functions.fields import ID_PREFIX
 from biblioflat.operators.ranking import ordered_positions, top_k
 from biblioflat.operators.records import first_seen_lines, require_id
+from biblioflat.plans import flat_tables
 from biblioflat.plans.flat_tables import flat_table
 from biblioflat.sources.records import read_records
 
@@ -163,3 +164,58 @@ def institution_collaborations(spark: SparkSession, root: str) -> DataFrame:
 def author_affiliations(spark: SparkSession, root: str) -> DataFrame:
     """Each author's institutions with work counts and first and last publication years."""
     return affiliations(flat_table(spark, root, "works_authorships"), flat_table(spark, root, "works"))
+
+
+# ---- the same questions stated in DuckDB SQL ------------------------------------------
+
+_TABLES_SQL = (f"works_authorships AS ({flat_tables.WORKS_AUTHORSHIPS_SQL}), "
+               f"authors AS ({flat_tables.AUTHORS_NAMES_SQL}), "
+               f"works AS ({flat_tables.WORKS_SQL})")
+
+COLLABORATORS_SQL = f"""
+WITH {_TABLES_SQL},
+target_works AS (SELECT DISTINCT work_id FROM works_authorships WHERE author_id = '{DEFAULT_AUTHOR}'),
+co AS (SELECT wa.work_id, wa.author_id FROM works_authorships wa JOIN target_works USING (work_id)
+       WHERE wa.author_id <> '{DEFAULT_AUTHOR}'),
+named AS (SELECT a.display_name AS collaborator, w.title
+          FROM co JOIN authors a ON a.id = co.author_id JOIN works w ON w.id = co.work_id)
+SELECT collaborator, COUNT(DISTINCT title) AS n_papers,
+       CAST(row_number() OVER (ORDER BY COUNT(DISTINCT title) DESC, collaborator ASC NULLS LAST)
+            AS INTEGER) AS rank
+FROM named GROUP BY collaborator
+"""
+
+TOP_COLLABORATORS_SQL = f"SELECT * FROM ({COLLABORATORS_SQL}) WHERE rank <= 200"
+
+AUTHOR_WORKS_SQL = f"""
+WITH {_TABLES_SQL}
+SELECT * FROM works_authorships
+WHERE work_id IN (SELECT work_id FROM works_authorships WHERE author_id = '{DEFAULT_AUTHOR}')
+"""
+
+COAUTHOR_PAIRS_SQL = f"""
+WITH {_TABLES_SQL},
+m AS (SELECT DISTINCT work_id, author_id FROM works_authorships)
+SELECT a.author_id AS author_a, b.author_id AS author_b, COUNT(*) AS n_works
+FROM m a JOIN m b ON a.work_id = b.work_id AND a.author_id < b.author_id
+GROUP BY 1, 2
+"""
+
+INSTITUTION_COLLABORATIONS_SQL = f"""
+WITH {_TABLES_SQL},
+m AS (SELECT DISTINCT work_id, institution_id FROM works_authorships
+      WHERE institution_id IS NOT NULL)
+SELECT a.institution_id AS institution_a, b.institution_id AS institution_b, COUNT(*) AS n_works
+FROM m a JOIN m b ON a.work_id = b.work_id AND a.institution_id < b.institution_id
+GROUP BY 1, 2
+"""
+
+AUTHOR_AFFILIATIONS_SQL = f"""
+WITH {_TABLES_SQL}
+SELECT wa.author_id, wa.institution_id, COUNT(DISTINCT wa.work_id) AS n_works,
+       CAST(MIN(w.publication_year) AS INTEGER) AS first_year,
+       CAST(MAX(w.publication_year) AS INTEGER) AS last_year
+FROM works_authorships wa LEFT JOIN works w ON w.id = wa.work_id
+WHERE wa.institution_id IS NOT NULL
+GROUP BY 1, 2
+"""

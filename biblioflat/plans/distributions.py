@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from biblioflat.operators.ranking import positions_within
 from biblioflat.operators.records import latest
 from biblioflat.operators.tables import build, entity_rows
+from biblioflat.plans import flat_tables
 from biblioflat.plans.flat_tables import flat_table
 from biblioflat.sources.records import read_records
 
@@ -170,3 +171,48 @@ def author_yearly_count_check(spark: SparkSession, root: str) -> DataFrame:
     return both.select(
         "author_id", F.col("year").cast("int").alias("year"), "stored_works", "computed_works",
         (F.col("stored_works").cast("bigint") - F.col("computed_works")).alias("difference"))
+
+
+# ---- the same profiles stated in DuckDB SQL -------------------------------------------
+
+TOPIC_DISTRIBUTION_SQL = f"""
+WITH works_topics AS ({flat_tables.WORKS_TOPICS_SQL}), topics AS ({flat_tables.TOPICS_NAMES_SQL})
+SELECT wt.topic_id, t.display_name, t.subfield_display_name, t.field_display_name,
+       t.domain_display_name, COUNT(DISTINCT wt.work_id) AS n_works
+FROM works_topics wt LEFT JOIN topics t ON t.id = wt.topic_id
+GROUP BY 1, 2, 3, 4, 5
+"""
+
+DOMAIN_FIELD_DISTRIBUTION_SQL = f"""
+WITH works_topics AS ({flat_tables.WORKS_TOPICS_SQL}), topics AS ({flat_tables.TOPICS_NAMES_SQL})
+SELECT t.domain_display_name, t.field_display_name, COUNT(DISTINCT wt.work_id) AS n_works
+FROM works_topics wt LEFT JOIN topics t ON t.id = wt.topic_id
+GROUP BY 1, 2
+"""
+
+CONCEPT_DISTRIBUTION_SQL = f"""
+WITH works_concepts AS ({flat_tables.WORKS_CONCEPTS_SQL}),
+concepts AS ({flat_tables.CONCEPTS_NAMES_SQL})
+SELECT wc.concept_id, c.display_name, c.level, COUNT(DISTINCT wc.work_id) AS n_works
+FROM works_concepts wc LEFT JOIN concepts c ON c.id = wc.concept_id
+GROUP BY 1, 2, 3
+"""
+
+MESH_DESCRIPTOR_COUNTS_SQL = f"""
+WITH works_mesh AS ({flat_tables.WORKS_MESH_SQL})
+SELECT descriptor_ui, MIN(descriptor_name) AS descriptor_name,
+       COUNT(DISTINCT work_id) AS n_works,
+       COUNT(DISTINCT work_id) FILTER (WHERE is_major_topic) AS n_major_works
+FROM works_mesh WHERE descriptor_ui IS NOT NULL
+GROUP BY descriptor_ui
+"""
+
+OA_STATUS_BY_YEAR_SQL = f"""
+WITH works AS ({flat_tables.WORKS_SQL}), oa AS ({flat_tables.WORKS_OPEN_ACCESS_STATUS_SQL}),
+years AS (SELECT DISTINCT id, publication_year FROM works),
+statuses AS (SELECT DISTINCT w.id, oa.oa_status
+             FROM (SELECT DISTINCT id FROM works) w LEFT JOIN oa ON oa.work_id = w.id)
+SELECT y.publication_year, s.oa_status, COUNT(DISTINCT y.id) AS n_works
+FROM years y JOIN statuses s ON s.id = y.id
+GROUP BY 1, 2
+"""

@@ -147,3 +147,135 @@ def works_referenced_works(spark: SparkSession, root: str) -> DataFrame:
 
 def works_related_works(spark: SparkSession, root: str) -> DataFrame:
     return flat_table(spark, root, "works_related_works")
+
+
+# ---- the same tables stated in DuckDB SQL ------------------------------------------
+# Each constant is a SELECT over the record tables registered as views under their
+# names; the test suite compares the Spark builders with them.
+
+_USABLE_WORKS = "SELECT * FROM work_records WHERE id IS NOT NULL AND id <> ''"
+
+WORKS_SQL = f"""
+SELECT id, doi, title, display_name, publication_year, publication_date, type,
+       cited_by_count, is_retracted, is_paratext, cited_by_api_url, language
+FROM ({_USABLE_WORKS})
+"""
+
+AUTHORS_NAMES_SQL = """
+SELECT id, display_name FROM author_records WHERE id IS NOT NULL AND id <> ''
+"""
+
+WORKS_AUTHORSHIPS_SQL = f"""
+WITH wa_elem AS (
+    SELECT id AS work_id, UNNEST(authorships) AS au FROM ({_USABLE_WORKS})
+), wa_auth AS (
+    SELECT work_id, au.author_position AS author_position, au.author.id AS author_id,
+           au.raw_affiliation_string AS raw_affiliation_string,
+           list_filter(au.institutions, lambda x: x IS NOT NULL AND x.id IS NOT NULL AND x.id <> '') AS insts
+    FROM wa_elem
+    WHERE au IS NOT NULL AND au.author IS NOT NULL
+      AND au.author.id IS NOT NULL AND au.author.id <> ''
+), wa_inst AS (
+    SELECT work_id, author_position, author_id, raw_affiliation_string, UNNEST(insts) AS inst
+    FROM wa_auth WHERE len(insts) > 0
+)
+SELECT work_id, author_position, author_id, inst.id AS institution_id, raw_affiliation_string
+FROM wa_inst
+UNION ALL
+SELECT work_id, author_position, author_id, CAST(NULL AS VARCHAR), raw_affiliation_string
+FROM wa_auth WHERE insts IS NULL OR len(insts) = 0
+"""
+
+WORKS_REFERENCED_WORKS_SQL = f"""
+SELECT work_id, ref AS referenced_work_id
+FROM (SELECT id AS work_id, UNNEST(referenced_works) AS ref FROM ({_USABLE_WORKS}))
+WHERE ref IS NOT NULL AND ref <> ''
+"""
+
+WORKS_RELATED_WORKS_SQL = f"""
+SELECT work_id, rel AS related_work_id
+FROM (SELECT id AS work_id, UNNEST(related_works) AS rel FROM ({_USABLE_WORKS}))
+WHERE rel IS NOT NULL AND rel <> ''
+"""
+
+WORKS_TOPICS_SQL = f"""
+SELECT work_id, e.id AS topic_id, CAST(e.score AS FLOAT) AS score
+FROM (SELECT id AS work_id, UNNEST(topics) AS e FROM ({_USABLE_WORKS}))
+WHERE e IS NOT NULL AND e.id IS NOT NULL AND e.id <> ''
+"""
+
+WORKS_CONCEPTS_SQL = f"""
+SELECT work_id, e.id AS concept_id, CAST(e.score AS FLOAT) AS score
+FROM (SELECT id AS work_id, UNNEST(concepts) AS e FROM ({_USABLE_WORKS}))
+WHERE e IS NOT NULL AND e.id IS NOT NULL AND e.id <> ''
+"""
+
+WORKS_MESH_SQL = f"""
+SELECT work_id, e.descriptor_ui, e.descriptor_name, e.qualifier_ui, e.qualifier_name,
+       e.is_major_topic
+FROM (SELECT id AS work_id, UNNEST(mesh) AS e FROM ({_USABLE_WORKS}))
+WHERE e IS NOT NULL
+"""
+
+WORKS_LOCATIONS_SQL = f"""
+SELECT work_id, l.source.id AS source_id, l.landing_page_url, l.pdf_url, l.is_oa,
+       l.version, l.license
+FROM (SELECT id AS work_id, UNNEST(locations) AS l FROM ({_USABLE_WORKS}))
+WHERE l IS NOT NULL AND l.source.id IS NOT NULL AND l.source.id <> ''
+"""
+
+
+def _single_location_sql(column: str) -> str:
+    return f"""
+SELECT id AS work_id, {column}.source.id AS source_id, {column}.landing_page_url,
+       {column}.pdf_url, {column}.is_oa, {column}.version, {column}.license
+FROM ({_USABLE_WORKS})
+WHERE {column}.source.id IS NOT NULL AND {column}.source.id <> ''
+"""
+
+
+WORKS_PRIMARY_LOCATIONS_SQL = _single_location_sql("primary_location")
+WORKS_BEST_OA_LOCATIONS_SQL = _single_location_sql("best_oa_location")
+
+WORKS_IDS_SQL = f"""
+SELECT id AS work_id,
+       list_filter(ids, lambda e: e.key = 'graph_id')[1].value AS graph_id,
+       list_filter(ids, lambda e: e.key = 'doi')[1].value AS doi,
+       CAST(list_filter(ids, lambda e: e.key = 'mag')[1].value AS BIGINT) AS mag,
+       list_filter(ids, lambda e: e.key = 'pmid')[1].value AS pmid,
+       list_filter(ids, lambda e: e.key = 'pmcid')[1].value AS pmcid
+FROM ({_USABLE_WORKS})
+WHERE len(ids) > 0
+"""
+
+WORKS_OPEN_ACCESS_STATUS_SQL = f"""
+SELECT id AS work_id, list_filter(open_access, lambda e: e.key = 'oa_status')[1].value AS oa_status
+FROM ({_USABLE_WORKS})
+WHERE len(open_access) > 0
+"""
+
+AUTHORS_COUNTS_BY_YEAR_SQL = """
+SELECT author_id, e.year AS year, e.works_count, e.cited_by_count, e.oa_works_count
+FROM (SELECT id AS author_id, UNNEST(counts_by_year) AS e
+      FROM author_records WHERE id IS NOT NULL AND id <> '')
+WHERE e IS NOT NULL
+"""
+
+
+def first_seen_sql(records: str) -> str:
+    """DuckDB SQL for the first-seen line of each usable id of a record table."""
+    return f"""
+SELECT * FROM {records} WHERE id IS NOT NULL AND id <> ''
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY source_file, line_no) = 1
+"""
+
+
+TOPICS_NAMES_SQL = f"""
+SELECT id, display_name, subfield.display_name AS subfield_display_name,
+       field.display_name AS field_display_name, domain.display_name AS domain_display_name
+FROM ({first_seen_sql("topic_records")})
+"""
+
+CONCEPTS_NAMES_SQL = f"""
+SELECT id, display_name, level FROM ({first_seen_sql("concept_records")})
+"""

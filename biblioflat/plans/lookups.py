@@ -12,8 +12,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from biblioflat.functions.fields import entry
 from biblioflat.operators.records import first_seen
+from biblioflat.plans import flat_tables
 from biblioflat.plans.flat_tables import flat_table
 from biblioflat.sources.records import read_records
 
@@ -42,7 +42,9 @@ def doi_lookup(spark: SparkSession, root: str, dois: Queries = None) -> DataFram
 
 def pmid_lookup(spark: SparkSession, root: str, pmids: Queries = None) -> DataFrame:
     """Work ids whose PubMed id equals a query exactly."""
-    default = read_records(spark, root, "works").select(entry(F.col("ids"), "pmid"))
+    listed = F.filter(F.col("ids"), lambda e: e["key"] == F.lit("pmid"))
+    default = read_records(spark, root, "works").select(
+        F.explode(F.transform(listed, lambda e: e["value"])))
     q = _queries(spark, pmids, default, "query_pmid")
     ids = flat_table(spark, root, "works_ids").select(F.col("pmid").alias("query_pmid"), "work_id")
     return q.join(ids, "query_pmid").select("query_pmid", "work_id").distinct()
@@ -62,3 +64,21 @@ def issn_lookup(spark: SparkSession, root: str, issns: Queries = None) -> DataFr
     ).where(F.col("_issn").isNotNull()).select(F.lower("_issn").alias("_k"), "source_id", "display_name")
     return (q.join(keys, F.lower(q["query_issn"]) == keys["_k"])
             .select("query_issn", "source_id", "display_name").distinct())
+
+
+# ---- the same lookups stated in DuckDB SQL -------------------------------------------
+
+DOI_LOOKUP_SQL = f"""
+WITH works_ids AS ({flat_tables.WORKS_IDS_SQL}),
+q AS (SELECT DISTINCT doi AS query_doi FROM work_records WHERE doi IS NOT NULL)
+SELECT DISTINCT q.query_doi, i.work_id
+FROM q JOIN works_ids i ON lower(i.doi) = lower(q.query_doi)
+"""
+
+PMID_LOOKUP_SQL = f"""
+WITH works_ids AS ({flat_tables.WORKS_IDS_SQL}),
+q AS (SELECT DISTINCT e.value AS query_pmid
+      FROM (SELECT UNNEST(ids) AS e FROM work_records) WHERE e.key = 'pmid' AND e.value IS NOT NULL)
+SELECT DISTINCT q.query_pmid, i.work_id
+FROM q JOIN works_ids i ON i.pmid = q.query_pmid
+"""
