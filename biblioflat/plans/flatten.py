@@ -17,6 +17,7 @@ from biblioflat import catalog
 from biblioflat.operators import tables
 from biblioflat.session import checkpoint_dir, work_location
 from biblioflat.sources.records import first_files, read_records
+from biblioflat.sources.snapshot_json import entity_files, read_snapshot_json
 from biblioflat.sources.tables_io import write_table
 
 SUMMARY_SCHEMA = "table_name string, entity string, n_rows bigint"
@@ -114,3 +115,33 @@ def flatten_sources(spark: SparkSession, root: str, out: str | None = None) -> D
 def flatten_topics(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The topics table, from the first-seen record per topic."""
     return flatten_entities(spark, root, ["topics"], out, label="flatten_topics")
+
+
+def stage_mirror(spark: SparkSession, mirror: str, entity: str, staging: str,
+                 n_files: int = 0) -> DataFrame:
+    """Parse one entity's JSON Lines files once into typed record Parquet under `staging`.
+
+    Every flat table of the entity is then built from the staged records, so the
+    text is decompressed and parsed a single time however many tables it feeds.
+    """
+    files = entity_files(spark, mirror, entity)
+    if n_files > 0:
+        files = files[:n_files]
+    path = f"{staging.rstrip('/')}/{catalog.RECORD_TABLES[entity]}.parquet"
+    read_snapshot_json(spark, mirror, entity, files).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def flatten_mirror(spark: SparkSession, mirror: str, out: str | None = None,
+                   entities: list[str] | None = None, n_files: int = 0) -> DataFrame:
+    """Whole conversion from the raw mirror (data/<entity>/<partition>/*.gz JSON Lines).
+
+    n_files > 0 converts only the first n files of each entity in path order.
+    """
+    out = out or work_location(spark, "flatten_mirror")
+    staging = work_location(spark, "staged_records")
+    rows: list[tuple[str, str, int]] = []
+    for entity in entities or list(catalog.ENTITIES):
+        records = stage_mirror(spark, mirror, entity, staging, n_files)
+        rows.extend(write_entity(records, entity, out))
+    return summary(spark, rows)
