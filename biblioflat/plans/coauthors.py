@@ -15,6 +15,7 @@ from biblioflat.operators.ranking import ordered_positions, top_k
 from biblioflat.operators.records import first_seen_lines, require_id
 from biblioflat.plans import flat_tables
 from biblioflat.plans.flat_tables import flat_table
+from biblioflat.session import checkpoint_dir
 from biblioflat.sources.records import read_records
 
 DEFAULT_AUTHOR = ID_PREFIX + "A1"
@@ -47,9 +48,18 @@ def collaborator_counts(authorships: DataFrame, authors: DataFrame, works: DataF
     co = (works_of_author(authorships, author_id)
           .where(F.col("author_id") != author_id)
           .select("author_id", "work_id").distinct())
-    names = authors.select(F.col("id").alias("author_id"), F.col("display_name")).distinct()
+    # Materialised once into the shared checkpoint folder: it feeds three joins, and its
+    # measured size lets the planner decide whether to broadcast it.
+    checkpoint_dir(co.sparkSession)
+    co = co.checkpoint(eager=True)
+    # The author and work tables are first cut down to the target's neighbourhood by
+    # semi-joins (the small side is broadcast once measured), so only those rows are
+    # deduplicated and shuffled, not the whole tables.
+    names = (authors.select(F.col("id").alias("author_id"), F.col("display_name"))
+             .join(co.select("author_id"), "author_id", "left_semi").distinct())
     # A matched work with a null title keeps its collaborator group but adds no paper.
-    titles = works.select(F.col("id").alias("work_id"), "title").distinct()
+    titles = (works.select(F.col("id").alias("work_id"), "title")
+              .join(co.select("work_id"), "work_id", "left_semi").distinct())
     pairs = (co.join(names, "author_id").join(titles, "work_id")
              .select(F.col("display_name").alias("collaborator"), "title").distinct())
     return pairs.groupBy("collaborator").agg(F.count("title").alias("n_papers"))
