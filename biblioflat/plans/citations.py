@@ -367,3 +367,10 @@ ranked AS (SELECT id AS work_id, t AS title, CAST(c AS INTEGER) AS cited_by_coun
                   CAST(row_number() OVER (ORDER BY c DESC, id) AS INTEGER) AS rank FROM per)
 SELECT * FROM ranked WHERE rank <= 100
 """
+
+RELATED_WORKS_FOR_SQL = f"""
+WITH rel AS ({flat_tables.WORKS_RELATED_WORKS_SQL}), works AS ({flat_tables.WORKS_SQL})
+SELECT DISTINCT r.work_id, r.related_work_id, w.title AS related_title
+FROM rel r LEFT JOIN works w ON w.id = r.related_work_id
+WHERE r.work_id IN ({_DEFAULT_SEED_LIST})
+"""

@@ -216,3 +216,66 @@ SELECT y.publication_year, s.oa_status, COUNT(DISTINCT y.id) AS n_works
 FROM years y JOIN statuses s ON s.id = y.id
 GROUP BY 1, 2
 """
+
+AUTHOR_YEARLY_COUNTS_SQL = f"""
+SELECT author_id, e.year AS year, e.works_count, e.cited_by_count, e.oa_works_count
+FROM (SELECT id AS author_id, UNNEST(counts_by_year) AS e
+      FROM ({flat_tables.latest_sql("author_records")}))
+WHERE e IS NOT NULL
+"""
+
+COUNTRY_YEARLY_OUTPUT_SQL = f"""
+WITH inst AS ({flat_tables.first_seen_sql("institution_records")}),
+yearly AS (SELECT institution_id, e.year AS year, e.works_count, e.cited_by_count
+           FROM (SELECT id AS institution_id, UNNEST(counts_by_year) AS e FROM inst)
+           WHERE e IS NOT NULL)
+SELECT i.country_code, y.year, CAST(SUM(y.works_count) AS BIGINT) AS works_count,
+       CAST(SUM(y.cited_by_count) AS BIGINT) AS cited_by_count,
+       COUNT(DISTINCT y.institution_id) AS n_institutions
+FROM yearly y JOIN inst i ON i.id = y.institution_id
+GROUP BY 1, 2
+"""
+
+AUTHOR_YEARLY_COUNT_CHECK_SQL = f"""
+WITH works_authorships AS ({flat_tables.WORKS_AUTHORSHIPS_SQL}), works AS ({flat_tables.WORKS_SQL}),
+stored AS (SELECT author_id, e.year AS year, MAX(e.works_count) AS stored_works
+           FROM (SELECT id AS author_id, UNNEST(counts_by_year) AS e
+                 FROM ({flat_tables.latest_sql("author_records")}))
+           WHERE e IS NOT NULL GROUP BY 1, 2),
+computed AS (SELECT wa.author_id, w.publication_year AS year, COUNT(DISTINCT wa.work_id) AS computed_works
+             FROM works_authorships wa JOIN works w ON w.id = wa.work_id
+             WHERE w.publication_year IS NOT NULL GROUP BY 1, 2)
+SELECT COALESCE(s.author_id, c.author_id) AS author_id,
+       CAST(COALESCE(s.year, c.year) AS INTEGER) AS year, s.stored_works, c.computed_works,
+       CAST(s.stored_works AS BIGINT) - c.computed_works AS difference
+FROM stored s FULL OUTER JOIN computed c ON s.author_id = c.author_id AND s.year = c.year
+"""
+
+SOURCE_OA_SHARE_SQL = f"""
+WITH primary_locations AS ({flat_tables.WORKS_PRIMARY_LOCATIONS_SQL}),
+oa AS ({flat_tables.WORKS_OPEN_ACCESS_SQL}),
+src AS ({flat_tables.first_seen_sql("source_records")}),
+per AS (SELECT p.source_id, COUNT(DISTINCT p.work_id) AS n_works,
+               COUNT(DISTINCT p.work_id) FILTER (WHERE o.work_id IS NOT NULL) AS n_oa_works
+        FROM primary_locations p
+        LEFT JOIN (SELECT DISTINCT work_id FROM oa WHERE is_oa) o ON o.work_id = p.work_id
+        GROUP BY 1)
+SELECT per.source_id, s.display_name, n_works, n_oa_works,
+       CAST(n_oa_works AS DOUBLE) / n_works AS oa_share
+FROM per LEFT JOIN src s ON s.id = per.source_id
+"""
+
+OPEN_ACCESS_WORKS_SQL = f"""
+SELECT work_id, MIN(oa_url) AS oa_url
+FROM ({flat_tables.WORKS_OPEN_ACCESS_SQL})
+WHERE is_oa AND oa_status = 'gold'
+GROUP BY work_id
+"""
+
+OA_FULL_TEXT_LINKS_SQL = f"""
+SELECT work_id, list_sort(list_distinct(list(pdf_url))) AS pdf_urls,
+       COUNT(DISTINCT source_id) AS n_sources
+FROM ({flat_tables.WORKS_LOCATIONS_SQL})
+WHERE is_oa AND pdf_url IS NOT NULL
+GROUP BY work_id
+"""

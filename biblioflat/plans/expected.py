@@ -7,7 +7,14 @@ the query it describes; this module gathers them under the query names.
 
 from __future__ import annotations
 
-from biblioflat.plans import citations, coauthors, distributions, flat_tables, lookups
+from biblioflat.plans import (
+    citations,
+    coauthors,
+    distributions,
+    flat_tables,
+    lookups,
+    snapshot_checks,
+)
 
 
 def expected_sql() -> dict[str, str]:
@@ -46,4 +53,16 @@ def expected_sql() -> dict[str, str]:
         "oa_status_by_year": distributions.OA_STATUS_BY_YEAR_SQL,
         "doi_lookup": lookups.DOI_LOOKUP_SQL,
         "pmid_lookup": lookups.PMID_LOOKUP_SQL,
+        "works_open_access": flat_tables.WORKS_OPEN_ACCESS_SQL,
+        "author_yearly_counts": distributions.AUTHOR_YEARLY_COUNTS_SQL,
+        "country_yearly_output": distributions.COUNTRY_YEARLY_OUTPUT_SQL,
+        "author_yearly_count_check": distributions.AUTHOR_YEARLY_COUNT_CHECK_SQL,
+        "source_oa_share": distributions.SOURCE_OA_SHARE_SQL,
+        "open_access_works": distributions.OPEN_ACCESS_WORKS_SQL,
+        "oa_full_text_links": distributions.OA_FULL_TEXT_LINKS_SQL,
+        "related_works_for": citations.RELATED_WORKS_FOR_SQL,
+        "issn_lookup": lookups.ISSN_LOOKUP_SQL,
+        "dropped_records": snapshot_checks.DROPPED_RECORDS_SQL,
+        "duplicate_records": snapshot_checks.DUPLICATE_RECORDS_SQL,
+        "snapshot_inventory": snapshot_checks.SNAPSHOT_INVENTORY_SQL,
     }

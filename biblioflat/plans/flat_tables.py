@@ -279,3 +279,23 @@ FROM ({first_seen_sql("topic_records")})
 CONCEPTS_NAMES_SQL = f"""
 SELECT id, display_name, level FROM ({first_seen_sql("concept_records")})
 """
+
+_OA_FLAG = "CASE list_filter(open_access, lambda e: e.key = '{k}')[1].value " \
+           "WHEN 'true' THEN TRUE WHEN 'false' THEN FALSE END"
+
+WORKS_OPEN_ACCESS_SQL = f"""
+SELECT id AS work_id, {_OA_FLAG.format(k="is_oa")} AS is_oa,
+       list_filter(open_access, lambda e: e.key = 'oa_status')[1].value AS oa_status,
+       list_filter(open_access, lambda e: e.key = 'oa_url')[1].value AS oa_url,
+       {_OA_FLAG.format(k="any_repository_has_fulltext")} AS any_repository_has_fulltext
+FROM ({_USABLE_WORKS})
+WHERE len(open_access) > 0
+"""
+
+
+def latest_sql(records: str) -> str:
+    """DuckDB SQL for the latest line of each usable id of a record table."""
+    return f"""
+SELECT * FROM {records} WHERE id IS NOT NULL AND id <> ''
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY source_file DESC, line_no DESC) = 1
+"""

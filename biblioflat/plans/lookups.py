@@ -82,3 +82,13 @@ q AS (SELECT DISTINCT e.value AS query_pmid
 SELECT DISTINCT q.query_pmid, i.work_id
 FROM q JOIN works_ids i ON i.pmid = q.query_pmid
 """
+
+ISSN_LOOKUP_SQL = f"""
+WITH src AS ({flat_tables.first_seen_sql("source_records")}),
+q AS (SELECT DISTINCT x AS query_issn FROM (SELECT UNNEST(issn) AS x FROM source_records)
+      WHERE x IS NOT NULL),
+issn_keys AS (SELECT id, display_name, issn_l AS k FROM src
+              UNION ALL SELECT id, display_name, UNNEST(issn) FROM src)
+SELECT DISTINCT q.query_issn, k.id AS source_id, k.display_name
+FROM q JOIN issn_keys k ON lower(k.k) = lower(q.query_issn)
+"""

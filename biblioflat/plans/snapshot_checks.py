@@ -81,3 +81,39 @@ def manifest_diff(spark: SparkSession, root: str, since: dt.datetime = DEFAULT_S
             .select("path", "entity", "partition_date", "added_at",
                     F.coalesce(F.col("n_records"), F.lit(0)).cast("bigint").alias("n_records"),
                     F.coalesce(F.col("_max_seen") > F.col("path"), F.lit(False)).alias("sorts_before_seen")))
+
+
+# ---- the same checks stated in DuckDB SQL ---------------------------------------------
+
+_ALL_RECORDS_SQL = " UNION ALL ".join(
+    f"SELECT '{e}' AS entity, id, source_file, line_no FROM {catalog.RECORD_TABLES[e]}"
+    for e in catalog.ENTITIES)
+
+DROPPED_RECORDS_SQL = f"""
+SELECT entity, source_file, line_no,
+       CASE WHEN id IS NULL THEN 'null id' ELSE 'empty id' END AS reason
+FROM ({_ALL_RECORDS_SQL})
+WHERE id IS NULL OR id = ''
+"""
+
+_DEDUPLICATED_LIST = ", ".join(f"'{e}'" for e in sorted(catalog.DEDUPLICATED))
+
+DUPLICATE_RECORDS_SQL = f"""
+WITH recs AS (SELECT * FROM ({_ALL_RECORDS_SQL}) WHERE id IS NOT NULL AND id <> ''),
+g AS (SELECT entity, id, COUNT(*) AS n_records, COUNT(DISTINCT source_file) AS n_files,
+             MIN(source_file) AS first_file
+      FROM recs GROUP BY 1, 2 HAVING COUNT(*) >= 2)
+SELECT g.entity, g.id, g.n_records, g.n_files, g.first_file, MIN(r.line_no) AS first_line,
+       g.entity IN ({_DEDUPLICATED_LIST}) AS deduplicated
+FROM g JOIN recs r ON r.entity = g.entity AND r.id = g.id AND r.source_file = g.first_file
+GROUP BY g.entity, g.id, g.n_records, g.n_files, g.first_file
+"""
+
+SNAPSHOT_INVENTORY_SQL = f"""
+WITH per_file AS (SELECT entity, source_file, COUNT(*) AS n FROM ({_ALL_RECORDS_SQL}) GROUP BY 1, 2)
+SELECT f.entity, f.partition_date, COUNT(*) AS n_files, CAST(SUM(f.n_bytes) AS BIGINT) AS n_bytes,
+       CAST(COALESCE(SUM(p.n), 0) AS BIGINT) AS n_records,
+       MIN(f.added_at) AS first_added_at, MAX(f.added_at) AS last_added_at
+FROM snapshot_files f LEFT JOIN per_file p ON p.entity = f.entity AND p.source_file = f.path
+GROUP BY 1, 2
+"""
