@@ -118,8 +118,8 @@ def journal_issue_contents(spark: SparkSession, root: str) -> DataFrame:
     titles = flat_table(spark, root, "works").groupBy(F.col("id").alias("work_id")).agg(
         F.min("title").alias("title"))
     rows = primary.join(biblio, "work_id").join(titles, "work_id", "left")
-    numeric = F.col("first_page").rlike("^[0-9]+$")
-    page_key = F.when(numeric, F.col("first_page").cast("decimal(38,0)"))
+    numeric = F.col("first_page").rlike(r"^[0-9]+\z")
+    page_key = F.when(numeric, F.col("first_page").try_cast("decimal(38,0)"))
     ordered = rows.withColumn("_num", page_key).withColumn("_other", ~F.coalesce(numeric, F.lit(False)))
     placed = positions_within(
         ordered, ["source_id", "volume", "issue"],
@@ -279,3 +279,23 @@ FROM ({flat_tables.WORKS_LOCATIONS_SQL})
 WHERE is_oa AND pdf_url IS NOT NULL
 GROUP BY work_id
 """
+
+JOURNAL_ISSUE_CONTENTS_SQL = f"""
+WITH works AS ({flat_tables.WORKS_SQL}),
+pl AS (SELECT DISTINCT work_id, source_id FROM ({flat_tables.WORKS_PRIMARY_LOCATIONS_SQL})),
+bib AS (SELECT work_id, volume, issue, MIN(first_page) AS first_page, MIN(last_page) AS last_page
+        FROM ({flat_tables.WORKS_BIBLIO_SQL})
+        WHERE volume IS NOT NULL AND issue IS NOT NULL GROUP BY 1, 2, 3),
+t AS (SELECT id AS work_id, MIN(title) AS title FROM works GROUP BY id),
+issue_rows AS (SELECT pl.source_id, bib.volume, bib.issue, pl.work_id, bib.first_page,
+                      bib.last_page, t.title,
+                      COALESCE(regexp_full_match(bib.first_page, '[0-9]+'), FALSE) AS numeric
+               FROM pl JOIN bib ON bib.work_id = pl.work_id LEFT JOIN t ON t.work_id = pl.work_id)
+SELECT source_id, volume, issue, work_id, first_page, last_page, title,
+       CAST(row_number() OVER (PARTITION BY source_id, volume, issue
+                               ORDER BY NOT numeric,
+                                        CASE WHEN numeric THEN CAST(first_page AS DECIMAL(38, 0)) END
+                                            NULLS LAST,
+                                        work_id) AS INTEGER) AS page_order
+FROM issue_rows
+"""

@@ -12,6 +12,7 @@ from biblioflat.plans import (
     coauthors,
     distributions,
     flat_tables,
+    hierarchy,
     lookups,
     snapshot_checks,
 )
@@ -65,4 +66,16 @@ def expected_sql() -> dict[str, str]:
         "dropped_records": snapshot_checks.DROPPED_RECORDS_SQL,
         "duplicate_records": snapshot_checks.DUPLICATE_RECORDS_SQL,
         "snapshot_inventory": snapshot_checks.SNAPSHOT_INVENTORY_SQL,
+        "manifest_diff": snapshot_checks.MANIFEST_DIFF_SQL,
+        "publisher_roots": hierarchy.PUBLISHER_ROOTS_SQL,
+        "journal_issue_contents": distributions.JOURNAL_ISSUE_CONTENTS_SQL,
+        "works_biblio": flat_tables.WORKS_BIBLIO_SQL,
+        "concepts": flat_tables.CONCEPTS_SQL,
+        "concepts_ancestors": flat_tables.CONCEPTS_ANCESTORS_SQL,
+        "concepts_related_concepts": flat_tables.CONCEPTS_RELATED_CONCEPTS_SQL,
+        "institutions_associated_institutions": flat_tables.INSTITUTIONS_ASSOCIATED_INSTITUTIONS_SQL,
+        "concepts_counts_by_year": flat_tables.CONCEPTS_COUNTS_BY_YEAR_SQL,
+        "institutions_counts_by_year": flat_tables.INSTITUTIONS_COUNTS_BY_YEAR_SQL,
+        "publishers_counts_by_year": flat_tables.PUBLISHERS_COUNTS_BY_YEAR_SQL,
+        "sources_counts_by_year": flat_tables.SOURCES_COUNTS_BY_YEAR_SQL,
     }

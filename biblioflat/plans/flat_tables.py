@@ -299,3 +299,57 @@ def latest_sql(records: str) -> str:
 SELECT * FROM {records} WHERE id IS NOT NULL AND id <> ''
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY source_file DESC, line_no DESC) = 1
 """
+
+WORKS_BIBLIO_SQL = f"""
+SELECT id AS work_id,
+       list_filter(biblio, lambda e: e.key = 'volume')[1].value AS volume,
+       list_filter(biblio, lambda e: e.key = 'issue')[1].value AS issue,
+       list_filter(biblio, lambda e: e.key = 'first_page')[1].value AS first_page,
+       list_filter(biblio, lambda e: e.key = 'last_page')[1].value AS last_page
+FROM ({_USABLE_WORKS})
+WHERE len(biblio) > 0
+"""
+
+
+def counts_by_year_sql(records: str, key: str) -> str:
+    """DuckDB SQL for the yearly counts of each first-seen record."""
+    return f"""
+SELECT {key}, e.year AS year, e.works_count, e.cited_by_count, e.oa_works_count
+FROM (SELECT id AS {key}, UNNEST(counts_by_year) AS e FROM ({first_seen_sql(records)}))
+WHERE e IS NOT NULL
+"""
+
+
+def listed_ids_sql(records: str, key: str, array: str, element_key: str, extra: str = "") -> str:
+    """DuckDB SQL for one row per element with a usable id of a first-seen record's list."""
+    return f"""
+SELECT {key}, e.id AS {element_key}{extra}
+FROM (SELECT id AS {key}, UNNEST({array}) AS e FROM ({first_seen_sql(records)}))
+WHERE e IS NOT NULL AND e.id IS NOT NULL AND e.id <> ''
+"""
+
+
+CONCEPTS_SQL = f"""
+SELECT id, wikidata, display_name, level, description, works_count, cited_by_count, image_url,
+       image_thumbnail_url, works_api_url, updated_date
+FROM ({first_seen_sql("concept_records")})
+"""
+
+CONCEPTS_ANCESTORS_SQL = listed_ids_sql("concept_records", "concept_id", "ancestors", "ancestor_id")
+CONCEPTS_RELATED_CONCEPTS_SQL = listed_ids_sql(
+    "concept_records", "concept_id", "related_concepts", "related_concept_id",
+    ", CAST(e.score AS FLOAT) AS score")
+
+INSTITUTIONS_ASSOCIATED_INSTITUTIONS_SQL = f"""
+SELECT institution_id, e.id AS associated_institution_id, e.relationship
+FROM (SELECT id AS institution_id,
+             UNNEST(CASE WHEN len(associated_institutions) > 0 THEN associated_institutions
+                         ELSE associated_insitutions END) AS e
+      FROM ({first_seen_sql("institution_records")}))
+WHERE e IS NOT NULL AND e.id IS NOT NULL AND e.id <> ''
+"""
+
+CONCEPTS_COUNTS_BY_YEAR_SQL = counts_by_year_sql("concept_records", "concept_id")
+INSTITUTIONS_COUNTS_BY_YEAR_SQL = counts_by_year_sql("institution_records", "institution_id")
+PUBLISHERS_COUNTS_BY_YEAR_SQL = counts_by_year_sql("publisher_records", "publisher_id")
+SOURCES_COUNTS_BY_YEAR_SQL = counts_by_year_sql("source_records", "source_id")

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from biblioflat.plans.flat_tables import flat_table
+from biblioflat.plans.flat_tables import first_seen_sql, flat_table
 from biblioflat.session import checkpoint_dir
 
 
@@ -57,3 +57,32 @@ def resolve_roots(publishers: DataFrame) -> DataFrame:
 def publisher_roots(spark: SparkSession, root: str) -> DataFrame:
     """Each publisher's top ancestor and the number of parent links to it."""
     return resolve_roots(flat_table(spark, root, "publishers"))
+
+
+# ---- the same resolution stated in DuckDB SQL -----------------------------------------
+
+PUBLISHER_ROOTS_SQL = f"""
+WITH RECURSIVE pubs AS ({first_seen_sql("publisher_records")}),
+edges AS (
+    SELECT id,
+           CASE WHEN pp IS NOT NULL AND pp <> '' AND pp <> id THEN pp END AS parent
+    FROM (SELECT id,
+                 CASE WHEN json_valid(parent_publisher) AND json_type(parent_publisher) = 'OBJECT'
+                      THEN json_extract_string(parent_publisher, '$.id')
+                      ELSE parent_publisher END AS pp
+          FROM pubs)
+),
+walk(start, cur, depth, path, cyc) AS (
+    SELECT id, id, 0, [id], FALSE FROM edges
+    UNION ALL
+    SELECT w.start, e.parent, w.depth + 1, list_append(w.path, e.parent),
+           list_contains(w.path, e.parent)
+    FROM walk w JOIN edges e ON e.id = w.cur
+    WHERE e.parent IS NOT NULL AND NOT w.cyc
+),
+final AS (SELECT start, arg_max(cur, depth) AS cur, MAX(depth) AS depth, bool_or(cyc) AS cyc
+          FROM walk GROUP BY start)
+SELECT start AS publisher_id, CASE WHEN cyc THEN NULL ELSE cur END AS root_id,
+       CAST(CASE WHEN cyc THEN NULL ELSE depth END AS INTEGER) AS depth
+FROM final
+"""

@@ -117,3 +117,15 @@ SELECT f.entity, f.partition_date, COUNT(*) AS n_files, CAST(SUM(f.n_bytes) AS B
 FROM snapshot_files f LEFT JOIN per_file p ON p.entity = f.entity AND p.source_file = f.path
 GROUP BY 1, 2
 """
+
+MANIFEST_DIFF_SQL = f"""
+WITH per_file AS (SELECT entity, source_file, COUNT(*) AS n FROM ({_ALL_RECORDS_SQL}) GROUP BY 1, 2),
+seen AS (SELECT entity, MAX(path) AS max_seen FROM snapshot_files
+         WHERE added_at <= TIMESTAMP '{DEFAULT_SINCE:%Y-%m-%d %H:%M:%S}' GROUP BY entity)
+SELECT f.path, f.entity, f.partition_date, f.added_at, CAST(COALESCE(p.n, 0) AS BIGINT) AS n_records,
+       COALESCE(s.max_seen > f.path, FALSE) AS sorts_before_seen
+FROM snapshot_files f
+LEFT JOIN per_file p ON p.entity = f.entity AND p.source_file = f.path
+LEFT JOIN seen s ON s.entity = f.entity
+WHERE f.added_at > TIMESTAMP '{DEFAULT_SINCE:%Y-%m-%d %H:%M:%S}'
+"""
