@@ -12,7 +12,9 @@ from biblioflat.plans import (
     coauthors,
     distributions,
     flat_tables,
+    flatten,
     hierarchy,
+    layout,
     lookups,
     snapshot_checks,
 )
@@ -78,4 +80,15 @@ def expected_sql() -> dict[str, str]:
         "institutions_counts_by_year": flat_tables.INSTITUTIONS_COUNTS_BY_YEAR_SQL,
         "publishers_counts_by_year": flat_tables.PUBLISHERS_COUNTS_BY_YEAR_SQL,
         "sources_counts_by_year": flat_tables.SOURCES_COUNTS_BY_YEAR_SQL,
+        "flatten_snapshot": flatten.FLATTEN_SNAPSHOT_SQL,
+        "flatten_works": flatten.FLATTEN_WORKS_SQL,
+        "flatten_authors": flatten.FLATTEN_AUTHORS_SQL,
+        "flatten_concepts": flatten.FLATTEN_CONCEPTS_SQL,
+        "flatten_institutions": flatten.FLATTEN_INSTITUTIONS_SQL,
+        "flatten_publishers": flatten.FLATTEN_PUBLISHERS_SQL,
+        "flatten_sources": flatten.FLATTEN_SOURCES_SQL,
+        "flatten_topics": flatten.FLATTEN_TOPICS_SQL,
+        "refresh_snapshot": flatten.FLATTEN_SNAPSHOT_SQL,
+        "stream_ingest_snapshot": flatten.FLATTEN_SNAPSHOT_SQL,
+        "apply_layout_plan": layout.APPLY_LAYOUT_PLAN_SQL,
     }

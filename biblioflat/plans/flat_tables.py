@@ -353,3 +353,54 @@ CONCEPTS_COUNTS_BY_YEAR_SQL = counts_by_year_sql("concept_records", "concept_id"
 INSTITUTIONS_COUNTS_BY_YEAR_SQL = counts_by_year_sql("institution_records", "institution_id")
 PUBLISHERS_COUNTS_BY_YEAR_SQL = counts_by_year_sql("publisher_records", "publisher_id")
 SOURCES_COUNTS_BY_YEAR_SQL = counts_by_year_sql("source_records", "source_id")
+
+
+def _with_entries_sql(records: str, obj: str, first: bool) -> str:
+    rows = first_seen_sql(records) if first else f"SELECT * FROM {records} WHERE id IS NOT NULL AND id <> ''"
+    return f"SELECT id FROM ({rows}) WHERE len({obj}) > 0"
+
+
+# The rows of every flat table, stated in DuckDB SQL (only their number matters to
+# the job summaries built from them).
+TABLE_ROWS_SQL = {
+    "authors": AUTHORS_NAMES_SQL,
+    "authors_ids": _with_entries_sql("author_records", "ids", False),
+    "authors_counts_by_year": AUTHORS_COUNTS_BY_YEAR_SQL,
+    "topics": first_seen_sql("topic_records"),
+    "concepts": CONCEPTS_SQL,
+    "concepts_ancestors": CONCEPTS_ANCESTORS_SQL,
+    "concepts_counts_by_year": CONCEPTS_COUNTS_BY_YEAR_SQL,
+    "concepts_ids": _with_entries_sql("concept_records", "ids", True),
+    "concepts_related_concepts": CONCEPTS_RELATED_CONCEPTS_SQL,
+    "institutions": first_seen_sql("institution_records"),
+    "institutions_ids": _with_entries_sql("institution_records", "ids", True),
+    "institutions_geo": _with_entries_sql("institution_records", "geo", True),
+    "institutions_associated_institutions": INSTITUTIONS_ASSOCIATED_INSTITUTIONS_SQL,
+    "institutions_counts_by_year": INSTITUTIONS_COUNTS_BY_YEAR_SQL,
+    "publishers": first_seen_sql("publisher_records"),
+    "publishers_ids": _with_entries_sql("publisher_records", "ids", True),
+    "publishers_counts_by_year": PUBLISHERS_COUNTS_BY_YEAR_SQL,
+    "sources": first_seen_sql("source_records"),
+    "sources_ids": _with_entries_sql("source_records", "ids", True),
+    "sources_counts_by_year": SOURCES_COUNTS_BY_YEAR_SQL,
+    "works": WORKS_SQL,
+    "works_primary_locations": WORKS_PRIMARY_LOCATIONS_SQL,
+    "works_locations": WORKS_LOCATIONS_SQL,
+    "works_best_oa_locations": WORKS_BEST_OA_LOCATIONS_SQL,
+    "works_authorships": WORKS_AUTHORSHIPS_SQL,
+    "works_biblio": WORKS_BIBLIO_SQL,
+    "works_topics": WORKS_TOPICS_SQL,
+    "works_concepts": WORKS_CONCEPTS_SQL,
+    "works_ids": WORKS_IDS_SQL,
+    "works_mesh": WORKS_MESH_SQL,
+    "works_open_access": WORKS_OPEN_ACCESS_SQL,
+    "works_referenced_works": WORKS_REFERENCED_WORKS_SQL,
+    "works_related_works": WORKS_RELATED_WORKS_SQL,
+}
+
+
+def table_summary_sql(tables: list[str]) -> str:
+    """DuckDB SQL for the (table_name, entity, n_rows) summary a conversion returns."""
+    return "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, '{catalog.spec(t).entity}' AS entity, COUNT(*) AS n_rows "
+        f"FROM ({TABLE_ROWS_SQL[t]})" for t in tables)

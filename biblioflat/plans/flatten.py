@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from biblioflat import catalog
 from biblioflat.operators import tables
+from biblioflat.plans.flat_tables import table_summary_sql
 from biblioflat.session import checkpoint_dir, work_location
 from biblioflat.sources.records import first_files, read_records
 from biblioflat.sources.snapshot_json import entity_files, read_snapshot_json
@@ -145,3 +146,19 @@ def flatten_mirror(spark: SparkSession, mirror: str, out: str | None = None,
         records = stage_mirror(spark, mirror, entity, staging, n_files)
         rows.extend(write_entity(records, entity, out))
     return summary(spark, rows)
+
+
+# ---- the conversion summaries stated in DuckDB SQL ------------------------------------
+
+def _entity_summary_sql(entity: str) -> str:
+    return table_summary_sql([s.name for s in catalog.tables_of(entity)])
+
+
+FLATTEN_SNAPSHOT_SQL = table_summary_sql(list(catalog.TABLES))
+FLATTEN_WORKS_SQL = _entity_summary_sql("works")
+FLATTEN_AUTHORS_SQL = _entity_summary_sql("authors")
+FLATTEN_CONCEPTS_SQL = _entity_summary_sql("concepts")
+FLATTEN_INSTITUTIONS_SQL = _entity_summary_sql("institutions")
+FLATTEN_PUBLISHERS_SQL = _entity_summary_sql("publishers")
+FLATTEN_SOURCES_SQL = _entity_summary_sql("sources")
+FLATTEN_TOPICS_SQL = _entity_summary_sql("topics")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from biblioflat import catalog
+from biblioflat.plans.flat_tables import TABLE_ROWS_SQL
 from biblioflat.plans.flatten import write_entity
 from biblioflat.session import work_location
 from biblioflat.sources.records import read_records
@@ -144,3 +145,11 @@ def author_sorted_authorships(spark: SparkSession, root: str, out: str | None =
     out = out or work_location(spark, "author_sorted_authorships")
     write_entity(read_records(spark, root, "works"), "works", out, only=["works_authorships"])
     return write_author_sorted(spark, out)
+
+
+# ---- the layout summary stated in DuckDB SQL ------------------------------------------
+
+APPLY_LAYOUT_PLAN_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{s.name}' AS table_name, '{','.join(s.sort_keys)}' AS sort_keys, "
+    f"CAST({s.row_group_rows} AS INTEGER) AS row_group_rows, COUNT(*) AS n_rows "
+    f"FROM ({TABLE_ROWS_SQL[s.name]})" for s in catalog.TABLES.values())
