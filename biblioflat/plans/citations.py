@@ -374,3 +374,15 @@ SELECT DISTINCT r.work_id, r.related_work_id, w.title AS related_title
 FROM rel r LEFT JOIN works w ON w.id = r.related_work_id
 WHERE r.work_id IN ({_DEFAULT_SEED_LIST})
 """
+
+ABSTRACT_TEXT_SQL = """
+WITH w AS (SELECT id, source_file, line_no, abstract_inverted_index AS idx
+           FROM work_records WHERE id IS NOT NULL AND id <> ''),
+entries AS (SELECT source_file, line_no, UNNEST(idx) AS ent, generate_subscripts(idx, 1) AS i FROM w),
+placed AS (SELECT source_file, line_no, i, ent.word AS word, UNNEST(ent.positions) AS pos
+           FROM entries WHERE ent IS NOT NULL),
+joined AS (SELECT source_file, line_no, string_agg(word, ' ' ORDER BY pos, i) AS abstract
+           FROM placed WHERE pos IS NOT NULL GROUP BY 1, 2)
+SELECT w.id, CASE WHEN w.idx IS NULL THEN NULL ELSE COALESCE(j.abstract, '') END AS abstract
+FROM w LEFT JOIN joined j ON j.source_file = w.source_file AND j.line_no = w.line_no
+"""

@@ -229,3 +229,15 @@ FROM works_authorships wa LEFT JOIN works w ON w.id = wa.work_id
 WHERE wa.institution_id IS NOT NULL
 GROUP BY 1, 2
 """
+
+COLLABORATORS_NESTED_SQL = f"""
+WITH fs AS ({flat_tables.first_seen_sql("work_records")}),
+qualifying AS (SELECT authorships FROM fs
+               WHERE list_contains(list_transform(authorships, lambda a: a.author.id), '{DEFAULT_AUTHOR}')),
+entries AS (SELECT UNNEST(authorships) AS a FROM qualifying),
+counted AS (SELECT a.author.display_name AS collaborator FROM entries
+            WHERE a IS NOT NULL AND a.author.id IS NOT NULL AND a.author.id <> '{DEFAULT_AUTHOR}')
+SELECT collaborator, COUNT(*) AS n_papers,
+       CAST(row_number() OVER (ORDER BY COUNT(*) DESC, collaborator ASC NULLS LAST) AS INTEGER) AS rank
+FROM counted GROUP BY collaborator
+"""
