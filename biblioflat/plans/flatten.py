@@ -129,7 +129,7 @@ def stage_mirror(spark: SparkSession, mirror: str, entity: str, staging: str,
     if n_files > 0:
         files = files[:n_files]
     path = f"{staging.rstrip('/')}/{catalog.RECORD_TABLES[entity]}.parquet"
-    read_snapshot_json(spark, mirror, entity, files).write.mode("overwrite").parquet(path)
+    read_snapshot_json(spark, mirror, entity, files).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -1,8 +1,9 @@
 """Reading and writing flat tables as Parquet directories.
 
 A flat table is the directory `<dir>/<table>.parquet` of Snappy Parquet part files
-with min/max statistics. Writes replace earlier output of the same name, and an
-empty result is still written as a typed, readable table.
+with min/max statistics. A write goes to a fresh staging folder and is then moved
+into place; a table it replaces is moved aside, never deleted. An empty result is
+still written as a typed, readable table.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ def _writer(df: DataFrame, row_group_rows: int | None = None, bloom_column: str
     return w
 
 
-def write_counted(df: DataFrame, path: str, mode: str = "overwrite",
+def write_counted(df: DataFrame, path: str, mode: str = "errorifexists",
                   row_group_rows: int | None = None, bloom_column: str | None = None) -> int:
     """Write a DataFrame as Parquet and return its row count, observed during the write."""
     obs = Observation(f"rows_{uuid.uuid4().hex}")
@@ -42,9 +43,25 @@ def write_counted(df: DataFrame, path: str, mode: str = "overwrite",
     return int(obs.get["n"])
 
 
+def write_replacing(df: DataFrame, target: str, previous_dir: str, **options) -> int:
+    """Write `df` to a fresh staging folder, then publish it at `target`; returns its rows.
+
+    An earlier folder at `target` is kept under `previous_dir`, never deleted.
+    """
+    staged = f"{target.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+    n = write_counted(df, staged, mode="errorifexists", **options)
+    publish(df.sparkSession, staged, target, previous_dir)
+    return n
+
+
+def previous_location(directory: str) -> str:
+    """Where tables replaced in `directory` during one run are kept."""
+    return f"{directory.rstrip('/')}/_previous/{uuid.uuid4().hex[:12]}"
+
+
 def write_table(df: DataFrame, directory: str, table: str) -> int:
-    """Write one flat table, replacing earlier output of that name; returns its row count."""
-    return write_counted(df, table_path(directory, table))
+    """Write one flat table, moving an earlier table of that name aside; returns its row count."""
+    return write_replacing(df, table_path(directory, table), previous_location(directory))
 
 
 def _fs(spark: SparkSession, path: str):
@@ -68,13 +85,6 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this process created earlier in the same run (staging only)."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def publish(spark: SparkSession, staged: str, target: str, previous_dir: str) -> str | None:
     """Move a fully written staged table into place.
 
