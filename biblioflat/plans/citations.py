@@ -65,39 +65,48 @@ def neighbourhood(edges: DataFrame, seeds: Seeds, direction: str = "both") -> Da
     return out.distinct()
 
 
-def _arcs(edges: DataFrame, direction: str) -> DataFrame:
-    """Directed (src, dst) steps for a traversal direction, deduplicated."""
-    forward = edges.select(F.col("work_id").alias("src"), F.col("referenced_work_id").alias("dst"))
-    backward = edges.select(F.col("referenced_work_id").alias("src"), F.col("work_id").alias("dst"))
-    if direction == "cited":
-        arcs = forward
-    elif direction == "citing":
-        arcs = backward
-    elif direction == "both":
-        arcs = forward.unionByName(backward)
-    else:
+def _step(edges: DataFrame, frontier: DataFrame, direction: str) -> DataFrame:
+    """Distinct ids one edge away from the frontier ids, in the traversal direction.
+
+    Each side is a semi-join of the edge scan against the frontier: a small
+    frontier is broadcast once measured, so the edge table is only scanned (two
+    columns) and never shuffled or deduplicated as a whole.
+    """
+    parts = []
+    if direction in ("both", "cited"):
+        parts.append(edges.join(frontier.select(F.col("node").alias("work_id")), "work_id", "left_semi")
+                     .select(F.col("referenced_work_id").alias("work_id")))
+    if direction in ("both", "citing"):
+        parts.append(edges.join(frontier.select(F.col("node").alias("referenced_work_id")),
+                                "referenced_work_id", "left_semi")
+                     .select("work_id"))
+    if not parts:
         raise ValueError(f"direction must be 'both', 'citing' or 'cited', not {direction!r}")
-    return arcs.distinct()
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.distinct()
 
 
 def hops(edges: DataFrame, seeds: Seeds, k: int = 3, direction: str = "both") -> DataFrame:
     """Every id within k steps of the seeds with its least hop count (at least 1).
 
-    Breadth-first: each round joins the frontier to the arcs and removes ids
-    already reached with an anti-join; the reached set and frontier are
-    checkpointed every round to keep plans short.
+    Breadth-first: each round steps from the frontier along the edges and removes
+    ids already reached with an anti-join; the new frontier and the reached set are
+    checkpointed every round, so plans stay short and sizes are measured.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
-    arcs = _arcs(edges, direction).checkpoint(eager=True)
+    if direction not in ("both", "citing", "cited"):
+        raise ValueError(f"direction must be 'both', 'citing' or 'cited', not {direction!r}")
+    edges = edges.select("work_id", "referenced_work_id")
     if isinstance(seeds, DataFrame):
         frontier = seeds.select(F.col(seeds.columns[0]).alias("node")).distinct()
     else:
         frontier = spark.createDataFrame([(s,) for s in sorted(set(seeds))], "node string")
     reached = spark.createDataFrame([], "work_id string, hop int")
     for h in range(1, k + 1):
-        step = (frontier.join(arcs, frontier["node"] == arcs["src"])
-                .select(F.col("dst").alias("work_id")).distinct())
+        step = _step(edges, frontier, direction)
         new = step.join(reached.select("work_id"), "work_id", "left_anti").checkpoint(eager=True)
         reached = reached.unionByName(new.select("work_id", F.lit(h).alias("hop"))).checkpoint(eager=True)
         if new.isEmpty():
