@@ -81,6 +81,7 @@ def expected_sql() -> dict[str, str]:
         "publishers_counts_by_year": flat_tables.PUBLISHERS_COUNTS_BY_YEAR_SQL,
         "sources_counts_by_year": flat_tables.SOURCES_COUNTS_BY_YEAR_SQL,
         "flatten_snapshot": flatten.FLATTEN_SNAPSHOT_SQL,
+        "flatten_first_files": flatten.FLATTEN_FIRST_FILES_SQL,
         "flatten_works": flatten.FLATTEN_WORKS_SQL,
         "flatten_authors": flatten.FLATTEN_AUTHORS_SQL,
         "flatten_concepts": flatten.FLATTEN_CONCEPTS_SQL,

@@ -162,3 +162,14 @@ FLATTEN_INSTITUTIONS_SQL = _entity_summary_sql("institutions")
 FLATTEN_PUBLISHERS_SQL = _entity_summary_sql("publishers")
 FLATTEN_SOURCES_SQL = _entity_summary_sql("sources")
 FLATTEN_TOPICS_SQL = _entity_summary_sql("topics")
+
+
+def first_files_sql(sql: str, n: int) -> str:
+    """The same DuckDB SQL over only the first n files (in path order) of each record table."""
+    for t in catalog.RECORD_TABLES.values():
+        sql = sql.replace(t, f"(SELECT * FROM {t} WHERE source_file IN "
+                             f"(SELECT DISTINCT source_file FROM {t} ORDER BY source_file LIMIT {n}))")
+    return sql
+
+
+FLATTEN_FIRST_FILES_SQL = first_files_sql(FLATTEN_SNAPSHOT_SQL, 2)
