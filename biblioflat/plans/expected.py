@@ -80,6 +80,15 @@ def expected_sql() -> dict[str, str]:
         "institutions_counts_by_year": flat_tables.INSTITUTIONS_COUNTS_BY_YEAR_SQL,
         "publishers_counts_by_year": flat_tables.PUBLISHERS_COUNTS_BY_YEAR_SQL,
         "sources_counts_by_year": flat_tables.SOURCES_COUNTS_BY_YEAR_SQL,
+        "authors": flat_tables.AUTHORS_SQL,
+        "authors_ids": flat_tables.AUTHORS_IDS_SQL,
+        "institutions": flat_tables.INSTITUTIONS_SQL,
+        "institutions_ids": flat_tables.INSTITUTIONS_IDS_SQL,
+        "institutions_geo": flat_tables.INSTITUTIONS_GEO_SQL,
+        "publishers": flat_tables.PUBLISHERS_SQL,
+        "publishers_ids": flat_tables.PUBLISHERS_IDS_SQL,
+        "topics": flat_tables.TOPICS_SQL,
+        "works": flat_tables.WORKS_FULL_SQL,
         "flatten_snapshot": flatten.FLATTEN_SNAPSHOT_SQL,
         "flatten_first_files": flatten.FLATTEN_FIRST_FILES_SQL,
         "flatten_works": flatten.FLATTEN_WORKS_SQL,

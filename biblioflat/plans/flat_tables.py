@@ -404,3 +404,89 @@ def table_summary_sql(tables: list[str]) -> str:
     return "\nUNION ALL\n".join(
         f"SELECT '{t}' AS table_name, '{catalog.spec(t).entity}' AS entity, COUNT(*) AS n_rows "
         f"FROM ({TABLE_ROWS_SQL[t]})" for t in tables)
+
+
+def _entry_sql(obj: str, key: str) -> str:
+    return f"list_filter({obj}, lambda e: e.key = '{key}')[1].value"
+
+
+def _json_list_sql(col: str) -> str:
+    """JSON text of a list of strings with ', ' separators; 'null' for a null list."""
+    return (f"CASE WHEN {col} IS NULL THEN 'null' ELSE '[' || array_to_string("
+            f"list_transform({col}, lambda x: COALESCE(CAST(to_json(x) AS VARCHAR), 'null')), ', ') || ']' END")
+
+
+def _ids_sql(records: str, key: str, obj: str, fields: list[str], first: bool = True) -> str:
+    rows = first_seen_sql(records) if first else f"SELECT * FROM {records} WHERE id IS NOT NULL AND id <> ''"
+    cols = ", ".join(f"CAST({_entry_sql(obj, f)} AS BIGINT) AS mag" if f == "mag"
+                     else f"{_entry_sql(obj, f)} AS {f}" for f in fields)
+    return f"SELECT id AS {key}, {cols} FROM ({rows}) WHERE len({obj}) > 0"
+
+
+AUTHORS_IDS_SQL = _ids_sql("author_records", "author_id", "ids",
+                           ["graph_id", "orcid", "scopus", "twitter", "wikipedia", "mag"], first=False)
+INSTITUTIONS_IDS_SQL = _ids_sql("institution_records", "institution_id", "ids",
+                                ["graph_id", "ror", "grid", "wikipedia", "wikidata", "mag"])
+PUBLISHERS_IDS_SQL = _ids_sql("publisher_records", "publisher_id", "ids", ["graph_id", "ror", "wikidata"])
+
+INSTITUTIONS_GEO_SQL = f"""
+SELECT id AS institution_id, {_entry_sql("geo", "city")} AS city,
+       {_entry_sql("geo", "geonames_city_id")} AS geonames_city_id, {_entry_sql("geo", "region")} AS region,
+       {_entry_sql("geo", "country_code")} AS country_code, {_entry_sql("geo", "country")} AS country,
+       CAST({_entry_sql("geo", "latitude")} AS FLOAT) AS latitude,
+       CAST({_entry_sql("geo", "longitude")} AS FLOAT) AS longitude
+FROM ({first_seen_sql("institution_records")})
+WHERE len(geo) > 0
+"""
+
+AUTHORS_SQL = f"""
+SELECT id, orcid, display_name, {_json_list_sql("display_name_alternatives")} AS display_name_alternatives,
+       works_count, cited_by_count, last_known_institution.id AS last_known_institution,
+       works_api_url, updated_date
+FROM author_records WHERE id IS NOT NULL AND id <> ''
+"""
+
+INSTITUTIONS_SQL = f"""
+SELECT id, ror, display_name, country_code, type, homepage_url, image_url, image_thumbnail_url,
+       {_json_list_sql("display_name_acronyms")} AS display_name_acronyms,
+       {_json_list_sql("display_name_alternatives")} AS display_name_alternatives,
+       works_count, cited_by_count, works_api_url, updated_date
+FROM ({first_seen_sql("institution_records")})
+"""
+
+PUBLISHERS_SQL = f"""
+SELECT id, display_name, {_json_list_sql("alternate_titles")} AS alternate_titles,
+       {_json_list_sql("country_codes")} AS country_codes, hierarchy_level,
+       CASE WHEN json_valid(parent_publisher) AND json_type(parent_publisher) = 'OBJECT'
+            THEN json_extract_string(parent_publisher, '$.id') ELSE parent_publisher END AS parent_publisher,
+       works_count, cited_by_count, sources_api_url, updated_date
+FROM ({first_seen_sql("publisher_records")})
+"""
+
+_SIBLING_JSON = ("'{\"id\": ' || COALESCE(CAST(to_json(s.id) AS VARCHAR), 'null') || ', \"display_name\": ' "
+                 "|| COALESCE(CAST(to_json(s.display_name) AS VARCHAR), 'null') || '}'")
+
+TOPICS_SQL = f"""
+SELECT id, display_name, subfield.id AS subfield_id, subfield.display_name AS subfield_display_name,
+       field.id AS field_id, field.display_name AS field_display_name, domain.id AS domain_id,
+       domain.display_name AS domain_display_name, description,
+       COALESCE(array_to_string(list_filter(keywords, lambda k: k IS NOT NULL), '; '), '') AS keywords,
+       works_api_url, {_entry_sql("ids", "wikipedia")} AS wikipedia_id, works_count, cited_by_count,
+       CASE WHEN updated IS NOT NULL AND updated <> '' THEN updated ELSE updated_date END AS updated_date,
+       CASE WHEN siblings IS NULL THEN 'null' ELSE '[' || array_to_string(list_transform(siblings,
+            lambda s: CASE WHEN s IS NULL THEN 'null' ELSE {_SIBLING_JSON} END), ', ') || ']' END AS siblings
+FROM ({first_seen_sql("topic_records")})
+"""
+
+_ABSTRACT_ENTRY = ("COALESCE(CAST(to_json(e.word) AS VARCHAR), 'null') || ': ' || CASE WHEN e.positions IS NULL "
+                   "THEN 'null' ELSE '[' || array_to_string(e.positions, ', ') || ']' END")
+
+WORKS_FULL_SQL = f"""
+SELECT id, doi, title, display_name, publication_year, publication_date, type, cited_by_count,
+       is_retracted, is_paratext, cited_by_api_url,
+       CASE WHEN abstract_inverted_index IS NULL THEN NULL ELSE '{{' || array_to_string(
+            list_transform(abstract_inverted_index, lambda e: {_ABSTRACT_ENTRY}), ', ') || '}}' END
+           AS abstract_inverted_index,
+       language
+FROM ({_USABLE_WORKS})
+"""
