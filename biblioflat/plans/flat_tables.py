@@ -490,3 +490,19 @@ SELECT id, doi, title, display_name, publication_year, publication_date, type, c
        language
 FROM ({_USABLE_WORKS})
 """
+
+
+def _json_list_rewrite_sql(obj: str, key: str) -> str:
+    parsed = f"from_json({_entry_sql(obj, key)}, '[\"VARCHAR\"]')"
+    return f"CASE WHEN {_entry_sql(obj, key)} IS NULL THEN 'null' ELSE {_json_list_sql(parsed)} END"
+
+
+CONCEPTS_IDS_SQL = f"""
+SELECT id AS concept_id, {_entry_sql("ids", "graph_id")} AS graph_id,
+       {_entry_sql("ids", "wikidata")} AS wikidata, {_entry_sql("ids", "wikipedia")} AS wikipedia,
+       {_json_list_rewrite_sql("ids", "umls_aui")} AS umls_aui,
+       {_json_list_rewrite_sql("ids", "umls_cui")} AS umls_cui,
+       CAST({_entry_sql("ids", "mag")} AS BIGINT) AS mag
+FROM ({first_seen_sql("concept_records")})
+WHERE len(ids) > 0
+"""
