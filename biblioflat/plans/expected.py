@@ -81,6 +81,8 @@ def expected_sql() -> dict[str, str]:
         "publishers_counts_by_year": flat_tables.PUBLISHERS_COUNTS_BY_YEAR_SQL,
         "sources_counts_by_year": flat_tables.SOURCES_COUNTS_BY_YEAR_SQL,
         "authors": flat_tables.AUTHORS_SQL,
+        "sources": flat_tables.SOURCES_SQL,
+        "sources_ids": flat_tables.SOURCES_IDS_SQL,
         "concepts_ids": flat_tables.CONCEPTS_IDS_SQL,
         "authors_ids": flat_tables.AUTHORS_IDS_SQL,
         "institutions": flat_tables.INSTITUTIONS_SQL,

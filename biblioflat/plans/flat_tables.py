@@ -506,3 +506,30 @@ SELECT id AS concept_id, {_entry_sql("ids", "graph_id")} AS graph_id,
 FROM ({first_seen_sql("concept_records")})
 WHERE len(ids) > 0
 """
+
+
+def _ascii_sql(text: str) -> str:
+    """Text with every non-ASCII character written as a \\uXXXX escape (surrogate pairs above U+FFFF)."""
+    cp = "unicode(c)"
+    hi = f"upper(to_hex(55296 + (({cp} - 65536) >> 10)))"
+    lo = f"upper(to_hex(56320 + (({cp} - 65536) & 1023)))"
+    return (f"array_to_string(list_transform(string_split({text}, ''), lambda c: CASE "
+            f"WHEN {cp} < 128 THEN c "
+            f"WHEN {cp} < 65536 THEN '\\u' || lpad(upper(to_hex({cp})), 4, '0') "
+            f"ELSE '\\u' || {hi} || '\\u' || {lo} END), '')")
+
+
+SOURCES_SQL = f"""
+SELECT id, issn_l, {_ascii_sql(_json_list_sql("issn"))} AS issn, display_name, publisher, works_count,
+       cited_by_count, is_oa, is_in_doaj, homepage_url, works_api_url, updated_date
+FROM ({first_seen_sql("source_records")})
+"""
+
+SOURCES_IDS_SQL = f"""
+SELECT id AS source_id, {_entry_sql("ids", "graph_id")} AS graph_id, {_entry_sql("ids", "issn_l")} AS issn_l,
+       {_ascii_sql(_json_list_rewrite_sql("ids", "issn"))} AS issn,
+       CAST({_entry_sql("ids", "mag")} AS BIGINT) AS mag, {_entry_sql("ids", "wikidata")} AS wikidata,
+       {_entry_sql("ids", "fatcat")} AS fatcat
+FROM ({first_seen_sql("source_records")})
+WHERE len(ids) > 0
+"""
