@@ -384,14 +384,53 @@ FROM rel r LEFT JOIN works w ON w.id = r.related_work_id
 WHERE r.work_id IN ({_DEFAULT_SEED_LIST})
 """
 
-ABSTRACT_TEXT_SQL = """
-WITH w AS (SELECT id, source_file, line_no, abstract_inverted_index AS idx
-           FROM work_records WHERE id IS NOT NULL AND id <> ''),
+def _abstract_by_line_sql(records: str) -> str:
+    """DuckDB SQL: (source_file, line_no, id, abstract) for every row of a work-record set."""
+    return f"""
+WITH w AS (SELECT id, source_file, line_no, abstract_inverted_index AS idx FROM ({records})),
 entries AS (SELECT source_file, line_no, UNNEST(idx) AS ent, generate_subscripts(idx, 1) AS i FROM w),
 placed AS (SELECT source_file, line_no, i, ent.word AS word, UNNEST(ent.positions) AS pos
            FROM entries WHERE ent IS NOT NULL),
 joined AS (SELECT source_file, line_no, string_agg(word, ' ' ORDER BY pos, i) AS abstract
            FROM placed WHERE pos IS NOT NULL GROUP BY 1, 2)
-SELECT w.id, CASE WHEN w.idx IS NULL THEN NULL ELSE COALESCE(j.abstract, '') END AS abstract
+SELECT w.source_file, w.line_no, w.id,
+       CASE WHEN w.idx IS NULL THEN NULL ELSE COALESCE(j.abstract, '') END AS abstract
 FROM w LEFT JOIN joined j ON j.source_file = w.source_file AND j.line_no = w.line_no
 """
+
+
+ABSTRACT_TEXT_SQL = f"""
+SELECT id, abstract
+FROM ({_abstract_by_line_sql("SELECT * FROM work_records WHERE id IS NOT NULL AND id <> ''")})
+"""
+
+_OA_ENTRY = "list_filter(f.open_access, lambda e: e.key = '{k}')[1].value"
+_KEPT_SOURCE = ("CASE WHEN f.primary_location.source.id <> '' THEN f.primary_location.source.id END")
+
+CITATION_EXPORT_SQL = f"""
+WITH refs AS ({flat_tables.WORKS_REFERENCED_WORKS_SQL}),
+network AS (SELECT work_id AS id FROM refs WHERE referenced_work_id IN ({_DEFAULT_SEED_LIST})
+            UNION
+            SELECT referenced_work_id FROM refs WHERE work_id IN ({_DEFAULT_SEED_LIST})),
+fs AS ({flat_tables.first_seen_sql("work_records")}),
+abstracts AS ({_abstract_by_line_sql("SELECT * FROM fs")}),
+src AS ({flat_tables.first_seen_sql("source_records")}),
+citing AS (SELECT referenced_work_id AS id, list_sort(list_distinct(list(work_id))) AS cited_by
+           FROM refs GROUP BY 1)
+SELECT n.id, f.title, f.display_name,
+       COALESCE(list_sort(list_distinct(list_filter(list_transform(f.authorships, lambda a: a.author.id),
+                                                    lambda x: x IS NOT NULL AND x <> ''))),
+                CAST([] AS VARCHAR[])) AS authorships,
+       ab.abstract AS abstracts, f.doi, f.publication_date,
+       COALESCE(c.cited_by, CAST([] AS VARCHAR[])) AS cited_by, f.type,
+       CASE WHEN {_KEPT_SOURCE} IS NOT NULL THEN f.primary_location.pdf_url END AS pdf_url,
+       CAST(NULL AS VARCHAR) AS funders,
+       CASE {_OA_ENTRY.format(k="is_oa")} WHEN 'true' THEN TRUE WHEN 'false' THEN FALSE END AS is_oa,
+       f.language, {_OA_ENTRY.format(k="oa_url")} AS oa_url,
+       s.display_name AS source_display_name, {_KEPT_SOURCE} AS source_id
+FROM network n
+LEFT JOIN fs f ON f.id = n.id
+LEFT JOIN abstracts ab ON ab.source_file = f.source_file AND ab.line_no = f.line_no
+LEFT JOIN citing c ON c.id = n.id
+LEFT JOIN src s ON s.id = {_KEPT_SOURCE}
+"""

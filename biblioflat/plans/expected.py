@@ -105,5 +105,6 @@ def expected_sql() -> dict[str, str]:
         "stream_ingest_snapshot": flatten.FLATTEN_SNAPSHOT_SQL,
         "apply_layout_plan": layout.APPLY_LAYOUT_PLAN_SQL,
         "abstract_text": citations.ABSTRACT_TEXT_SQL,
+        "citation_export": citations.CITATION_EXPORT_SQL,
         "collaborators_nested": coauthors.COLLABORATORS_NESTED_SQL,
     }
