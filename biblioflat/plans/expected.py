@@ -104,6 +104,8 @@ def expected_sql() -> dict[str, str]:
         "refresh_snapshot": flatten.FLATTEN_SNAPSHOT_SQL,
         "stream_ingest_snapshot": flatten.FLATTEN_SNAPSHOT_SQL,
         "apply_layout_plan": layout.APPLY_LAYOUT_PLAN_SQL,
+        "sort_one_table": layout.SORT_ONE_TABLE_SQL,
+        "author_sorted_authorships": layout.AUTHOR_SORTED_AUTHORSHIPS_SQL,
         "abstract_text": citations.ABSTRACT_TEXT_SQL,
         "citation_export": citations.CITATION_EXPORT_SQL,
         "collaborators_nested": coauthors.COLLABORATORS_NESTED_SQL,

@@ -40,9 +40,14 @@ def sort_order(keys: tuple[str, ...] | list[str]):
 
 
 def clustered(df: DataFrame, keys: list[str], row_group_rows: int, n_rows: int) -> DataFrame:
-    """Range-partition on the keys and sort each partition: disjoint ascending key ranges."""
+    """Range-partition on the keys and sort each partition: disjoint ascending key ranges.
+
+    Rows with equal keys are ordered by their remaining columns, so a rewrite of the
+    same rows always produces the same order, and rows of one hot key value can
+    still be spread over several range partitions.
+    """
     parts = max(1, math.ceil(n_rows / (row_group_rows * ROW_GROUPS_PER_FILE)))
-    order = sort_order(keys)
+    order = sort_order(list(keys) + [c for c in df.columns if c not in keys])
     return df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
 
 
@@ -153,3 +158,16 @@ APPLY_LAYOUT_PLAN_SQL = "\nUNION ALL\n".join(
     f"SELECT '{s.name}' AS table_name, '{','.join(s.sort_keys)}' AS sort_keys, "
     f"CAST({s.row_group_rows} AS INTEGER) AS row_group_rows, COUNT(*) AS n_rows "
     f"FROM ({TABLE_ROWS_SQL[s.name]})" for s in catalog.TABLES.values())
+
+
+def _positions_sql(keys: list[str]) -> str:
+    cols = catalog.spec("works_authorships").column_names
+    order = ", ".join(f"{c} ASC NULLS LAST" for c in list(keys) + [c for c in cols if c not in keys])
+    return f"""
+SELECT {", ".join(cols)}, row_number() OVER (ORDER BY {order}) AS position
+FROM ({TABLE_ROWS_SQL["works_authorships"]})
+"""
+
+
+SORT_ONE_TABLE_SQL = _positions_sql(["work_id", "author_id"])
+AUTHOR_SORTED_AUTHORSHIPS_SQL = _positions_sql(["author_id", "work_id"])
