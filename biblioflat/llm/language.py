@@ -1,7 +1,7 @@
 """Language of a text by compression with one zstandard dictionary for each language.
 
-The text is cut into blocks, and every block is compressed with the raw-content dictionary of each known
-language. The language whose dictionary gives the smallest total wins. A narrow lead rejects the answer.
+The text's distinct words are cut into blocks, and every block is compressed with the raw-content
+dictionary of each known language. The language whose dictionary gives the smallest total wins. A narrow lead rejects the answer.
 """
 
 from __future__ import annotations
@@ -13,10 +13,17 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from biblioflat.llm.tables import held_out, learning_rows, read_table, utf8
+from biblioflat.llm.tables import ASCII_WORDS, held_out, learning_rows, read_table, utf8
 
 BLOCK = 2048
 UNKNOWN = "und"
+#: Ends every dictionary and block, so that no block is stored uncompressed.
+END = b"\n0123456789abcdefghijklmnopqrstuvwxyz\n"
+
+
+def _words(text: str) -> bytes:
+    """The distinct words of a text in lower case, in order of appearance."""
+    return b" ".join(dict.fromkeys(utf8(text.lower()).translate(ASCII_WORDS).split()))
 
 
 class LanguageModel:
@@ -25,14 +32,16 @@ class LanguageModel:
     def __init__(self, samples: dict[str, list[str]], dictionary_bytes: int = 64_000):
         self.content = {}
         for language in sorted(samples):
-            texts = [utf8(t.lower()) for t in samples[language]]
+            texts = [_words(t) for t in samples[language]]
             share = max(200, dictionary_bytes // max(1, len(texts)))
-            self.content[language] = b"\n".join(t[:share] for t in texts)[:dictionary_bytes]
+            joined = b" ".join(t[:share] for t in texts)[:dictionary_bytes]
+            self.content[language] = joined.rjust(dictionary_bytes, b"\n") + END
         self._open()
 
     def _open(self) -> None:
-        params = zstandard.ZstdCompressionParameters.from_level(
-            3, source_size=BLOCK, dict_size=max([0, *map(len, self.content.values())]),
+        # Matches from four bytes make the most of short common syllables.
+        params = zstandard.ZstdCompressionParameters(
+            window_log=18, hash_log=16, chain_log=17, search_log=3, min_match=4, target_length=8, strategy=zstandard.STRATEGY_LAZY2,
             write_content_size=False, write_checksum=False, write_dict_id=False)
         self.compressors = []
         for content in self.content.values():
@@ -51,8 +60,8 @@ class LanguageModel:
         """The language and its lead over the next one as a share of the compressed size, from 0 to 1."""
         if not self.content or not any(map(str.isalpha, text or "")):
             return UNKNOWN, 0.0
-        data = utf8(text.lower())
-        blocks = [data[i:i + BLOCK] for i in range(0, len(data), BLOCK)]
+        data = _words(text)
+        blocks = [b" " + data[i:i + BLOCK] + END for i in range(0, len(data), BLOCK)]
         sizes = sorted((sum(len(c.compress(b)) for b in blocks), name) for c, name in zip(self.compressors, self.content))
         lead = (sizes[1][0] - sizes[0][0]) / sizes[1][0] if len(sizes) > 1 else 1.0
         return sizes[0][1], lead
