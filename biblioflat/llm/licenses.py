@@ -51,20 +51,23 @@ MORE = (
 
 def _words(text: Column) -> Column:
     """Words of lower-cased letters, digits and everything outside ASCII; an empty array without any."""
-    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    spaced = F.trim(F.regexp_replace(F.translate(text, letters, letters.lower()), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "))
+    # The Kelvin sign is the only other character whose lower case is an ASCII letter.
+    lowered = F.lower(F.replace(text, F.lit("\u212A"), F.lit("\u00B0")))
+    spaced = F.trim(F.regexp_replace(lowered, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "))
     return F.when(spaced == "", F.array().cast("array<string>")).otherwise(F.split(spaced, " "))
 
 
-def _index(spark: SparkSession, templates: tuple[Template, ...]) -> tuple[DataFrame, list[str]]:
-    """Postings (word, list of template, place, weight, lead) and the words; a few hundred rows."""
+def _index(spark: SparkSession, templates: tuple[Template, ...]) -> tuple[DataFrame, list[str], list[str]]:
+    """Postings of a few hundred rows, all their words, and the rare words that can lead to a template."""
     split = [t.words.split() for t in templates]
     weight = {w: log((1 + len(split)) / sum(w in s for s in split)) for s in split for w in s}
-    rows = []
+    rows, leads = [], set()
     for k, (words, t) in enumerate(zip(split, templates)):
         lead = max(range(t.phrase), key=lambda i: (weight[words[i]], len(words[i]), -i))
-        rows += [(w, k, i, weight[w], i == lead) for i, w in enumerate(words)]
-    return spark.createDataFrame(rows, "word string, template int, place int, weight double, lead boolean"), sorted(weight)
+        leads.add(words[lead])
+        rows += [F.struct(F.lit(w).alias("word"), F.lit(k).alias("template"), F.lit(i).alias("place"), F.lit(1 << i).cast("bigint").alias("bit"),
+                          F.lit(weight[w]).alias("weight"), F.lit(i == lead).alias("lead")) for i, w in enumerate(words)]
+    return spark.range(1).select(F.inline(F.array(*rows))), sorted(weight), sorted(leads)
 
 
 def find_licenses(docs: DataFrame, base: tuple[Template, ...] = BASE, more: tuple[Template, ...] = MORE,
@@ -77,9 +80,7 @@ def find_licenses(docs: DataFrame, base: tuple[Template, ...] = BASE, more: tupl
     stay apart; other columns are not read. Templates have at most 60 words.
     """
     templates = base + more
-    postings, vocabulary = _index(docs.sparkSession, templates)
-    # The rare words that can lead to a template; a document without any of them needs no look at its other words.
-    leads = sorted({r["word"] for r in postings.where("lead").select("word").collect()})
+    postings, vocabulary, leads = _index(docs.sparkSession, templates)
     full = F.create_map(*[F.lit(x) for k, t in enumerate(templates) for x in (k, (1 << t.phrase) - 1)])
     whole = F.create_map(*[F.lit(x) for k, w in _totals(templates).items() for x in (k, w)])
     label = F.create_map(*[F.lit(x) for k, t in enumerate(templates) for x in (k, t.label)])
@@ -88,11 +89,12 @@ def find_licenses(docs: DataFrame, base: tuple[Template, ...] = BASE, more: tupl
             .withColumn("row", F.monotonically_increasing_id()))
     known = F.array(*map(F.lit, vocabulary))
     places = F.filter(F.transform("words", lambda w, i: F.when(F.array_contains(known, w), F.struct(w.alias("word"), i.alias("at")))), lambda x: x.isNotNull())
+    # A document without any leading word needs no look at its other words.
     placed = rows.select("row", "doc_id", F.size("words").cast("bigint").alias("n_words"), F.explode_outer(
         F.when(F.arrays_overlap("words", F.array(*map(F.lit, leads))), places)).alias("hit"))
     fits = (placed.join(F.broadcast(postings), F.col("hit.word") == F.col("word"), "left")
             .groupBy("row", "doc_id", "n_words", "template", (F.col("hit.at") - F.col("place")).alias("start"))
-            .agg(F.bit_or(F.shiftleft(F.lit(1).cast("bigint"), F.coalesce("place", F.lit(0)))).alias("mask"), F.sum("weight").alias("weight"), F.max("lead").alias("lead")))
+            .agg(F.bit_or("bit").alias("mask"), F.sum("weight").alias("weight"), F.max("lead").alias("lead")))
     found = F.col("lead") & ((F.col("mask").bitwiseAND(full[F.col("template")])) == full[F.col("template")])
     in_base = found & (F.col("template") < len(base))
     return (fits.groupBy("row", "doc_id", "n_words")
