@@ -1,6 +1,6 @@
 """Secrets in documents: candidate strings, sifted by a random forest.
 
-A candidate is a long run of letters, digits and key characters with a digit in it. The forest sees its length,
+A candidate is a long run of letters, digits and key characters with a digit or 16 capitals in it. The forest sees its length,
 its mix of characters and how often the kind changes from one to the next, how much of it dictionary words cover,
 the document's path, and the words beside it. It learns from labelled findings and removes the candidates that
 only look like secrets, such as card numbers, dates and identifiers.
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from biblioflat.llm.tables import read_table, written
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{12,}"
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9]|[A-Z]{16})[A-Za-z0-9+/_-]{12,}"
 #: Characters on each side of a candidate in which its neighbouring words are looked for.
 BESIDE = 32
 CREDENTIAL_WORDS = r"(?i)(passw|passphrase|pwd|secret|token|api.?key|access.?key|private.?key|credential|auth)"
@@ -24,7 +24,7 @@ CREDENTIAL_WORDS = r"(?i)(passw|passphrase|pwd|secret|token|api.?key|access.?key
 SECRET_FORMATS = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|glpat-[A-Za-z0-9_-]{20}|xox[abprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,})$"
 #: Numbers, dates, UUIDs, and words joined by signs.
 OTHER_FORMATS = (r"^([0-9/_-]+|[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"
-                 r"|[A-Za-z]{2,}([/_-]+([A-Za-z]{2,}|[0-9]{1,4}))+|[A-Za-z]+[0-9]{1,4})$")
+                 r"|[A-Za-z]{2,}([/_-]+([A-Za-z]{2,}|[0-9]{1,4}))+|[A-Za-z]+[0-9]{0,4})$")
 FEATURES = ["length", "digits", "capitals", "signs", "changes", "distinct", "covered", "assigned", "quoted", "named", "test_path"]
 PLACEHOLDER = "<secret>"
 
@@ -75,14 +75,15 @@ def sift(found: DataFrame, labelled: DataFrame, most_labelled: int = 20_000, tre
     """Columns doc_id, secret, position and score (0 to 1) for every candidate.
 
     The forest learns from `labelled`, candidates with a `label` of 0 or 1, of which `most_labelled` at most are used, chosen
-    by a hash. If they have one label only, there is nothing to learn, and every candidate gets the score 1.
+    by a hash. A provider's own format always has the score 1. If the labels have one value only, there is nothing to learn, and every candidate gets the score 1.
     """
     rows = written(labelled.where("label IS NOT NULL").orderBy(F.xxhash64("secret"), "secret", "doc_id").limit(most_labelled), "labelled-findings")
     if rows.select("label").distinct().count() < 2:
         return found.select("doc_id", "secret", "position", F.lit(1.0).alias("score"))
+    certain = F.col("secret").rlike(SECRET_FORMATS)
     join = VectorAssembler(inputCols=FEATURES, outputCol="features")
     forest = RandomForestClassifier(numTrees=trees, maxDepth=5, seed=seed).fit(join.transform(rows))
-    return forest.transform(join.transform(found)).select("doc_id", "secret", "position", vector_to_array("probability")[1].alias("score"))
+    return forest.transform(join.transform(found)).select("doc_id", "secret", "position", F.when(certain, 1.0).otherwise(vector_to_array("probability")[1]).alias("score"))
 
 
 def find_secrets(docs: DataFrame, threshold: float = 0.5, labelled: DataFrame | None = None, id_col: str = "doc_id",
