@@ -10,12 +10,24 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_PIECES = 400_000
+CACHED_PIECES = 1_000_000
+#: Places that keep a text from being cut at every space, line break, and full stop or comma before one of them.
+_TIED = re.compile(r"\s\s|[\W_][.,]|\0").search
 _CUT = re.compile(r"(?<=[^\W\d_])(?=[.,\n])|(?<=[.,])(?=\n)|(?<=[^\s]\n)(?=[^\s])")
+#: A word of Latin letters, which is one token group for both tokenizers.
+_LATIN = re.compile("( ?)([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+)").fullmatch
+
+
+def _byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in the vocabularies: itself if printable, else the next one from U+0100."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
 def tokenizer_path(name: str) -> str:
@@ -35,31 +47,38 @@ class Encoder(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core already
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # such strings in a text are ordinary text
+        self.words = self.tokenizer.model.tokenize
+        self.keeps_case = self.tokenizer.normalizer is None  # and the space before a word; the other kind drops both
+        self.letters = _byte_letters()
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        if piece in ("", " ") or piece[-1].isspace() or piece[piece[0] == " "].isspace():
+        word = _LATIN(piece if self.keeps_case else piece.lower())
+        if word:
+            if len(self) >= CACHED_PIECES:
+                self.clear()
+            spelled = word[0 if self.keeps_case else 2].encode().decode("latin-1").translate(self.letters)
+            found = self[piece] = array("I", [t.id for t in self.words(spelled)]).tobytes()
+            return found
+        if piece != "\n" and (piece in ("", " ") or piece[-1].isspace() or piece[piece[0] == " "].isspace()):
             raise _Uncut
         if len(self) >= CACHED_PIECES:
             self.clear()
         parts = _CUT.split(piece)
-        if len(parts) == 1:
-            found = self[piece] = self._ids(piece)
-            return found
-        ids = []
-        for part in parts:
-            known = self.get(part)
-            if known is None:
-                known = self[part] = self._ids(part)
-            ids.append(known)
-        return b"".join(ids)
+        if len(parts) > 1:
+            return b"".join([self[part] for part in parts])
+        found = self[piece] = self._ids(piece)
+        return found
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text; null counts as empty."""
         if not text:
             return b""
+        if not _TIED(text) and not text[0].isspace() and not text[-1].isspace():
+            cut = (text + "\0").replace(" ", "\0 ").replace("\n", "\0\n\0").replace(".\0", "\0.\0").replace(",\0", "\0,\0")
+            return b"".join(map(self.__getitem__, filter(None, cut.split("\0"))))
         try:
             return b"".join(map(self.__getitem__, text.replace(" ", "\0 ").split("\0"))) if "\0" not in text else self._ids(text)
         except _Uncut:
