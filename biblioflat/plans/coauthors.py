@@ -182,21 +182,6 @@ _TABLES_SQL = (f"works_authorships AS ({flat_tables.WORKS_AUTHORSHIPS_SQL}), "
                f"authors AS ({flat_tables.AUTHORS_NAMES_SQL}), "
                f"works AS ({flat_tables.WORKS_SQL})")
 
-COLLABORATORS_SQL = f"""
-WITH {_TABLES_SQL},
-target_works AS (SELECT DISTINCT work_id FROM works_authorships WHERE author_id = '{DEFAULT_AUTHOR}'),
-co AS (SELECT wa.work_id, wa.author_id FROM works_authorships wa JOIN target_works USING (work_id)
-       WHERE wa.author_id <> '{DEFAULT_AUTHOR}'),
-named AS (SELECT a.display_name AS collaborator, w.title
-          FROM co JOIN authors a ON a.id = co.author_id JOIN works w ON w.id = co.work_id)
-SELECT collaborator, COUNT(DISTINCT title) AS n_papers,
-       CAST(row_number() OVER (ORDER BY COUNT(DISTINCT title) DESC, collaborator ASC NULLS LAST)
-            AS INTEGER) AS rank
-FROM named GROUP BY collaborator
-"""
-
-TOP_COLLABORATORS_SQL = f"SELECT * FROM ({COLLABORATORS_SQL}) WHERE rank <= 200"
-
 AUTHOR_WORKS_SQL = f"""
 WITH {_TABLES_SQL}
 SELECT * FROM works_authorships

@@ -119,7 +119,9 @@ def journal_issue_contents(spark: SparkSession, root: str) -> DataFrame:
         F.min("title").alias("title"))
     rows = primary.join(biblio, "work_id").join(titles, "work_id", "left")
     numeric = F.col("first_page").rlike(r"^[0-9]+\z")
-    page_key = F.when(numeric, F.col("first_page").try_cast("decimal(38,0)"))
+    # Numbers of any length: fewer digits come first, then the digits as text.
+    digits = F.when(numeric, F.regexp_replace("first_page", "^0+", ""))
+    page_key = F.struct(F.length(digits).alias("n"), digits.alias("digits"))
     ordered = rows.withColumn("_num", page_key).withColumn("_other", ~F.coalesce(numeric, F.lit(False)))
     placed = positions_within(
         ordered, ["source_id", "volume", "issue"],

@@ -34,8 +34,6 @@ def expected_sql() -> dict[str, str]:
         "works_best_oa_locations": flat_tables.WORKS_BEST_OA_LOCATIONS_SQL,
         "works_ids": flat_tables.WORKS_IDS_SQL,
         "authors_counts_by_year": flat_tables.AUTHORS_COUNTS_BY_YEAR_SQL,
-        "collaborators": coauthors.COLLABORATORS_SQL,
-        "top_collaborators": coauthors.TOP_COLLABORATORS_SQL,
         "author_works": coauthors.AUTHOR_WORKS_SQL,
         "coauthor_pairs": coauthors.COAUTHOR_PAIRS_SQL,
         "institution_collaborations": coauthors.INSTITUTION_COLLABORATIONS_SQL,

@@ -9,25 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from biblioflat import catalog
-from biblioflat.plans.coauthors import DEFAULT_AUTHOR
 from biblioflat.plans.flat_tables import flat_table
 from biblioflat.sources.tables_io import path_exists, table_path
 
-# The collaborator question in SQL with common table expressions: co-authors of
-# :author by display name, with the number of distinct shared titles.
-COLLABORATORS_SQL = """
-WITH target_works AS (
-  SELECT DISTINCT work_id FROM works_authorships WHERE author_id = :author
-),
-collaborations AS (
-  SELECT author_id, work_id FROM works_authorships
-  WHERE author_id <> :author AND work_id IN (SELECT work_id FROM target_works)
-)
-SELECT a.display_name AS collaborator, COUNT(DISTINCT w.title) AS n_papers
-FROM collaborations c
-JOIN authors a ON c.author_id = a.id
-JOIN works w ON c.work_id = w.id
-GROUP BY a.display_name
+# How many works of each type appeared in each year from :since on, and how many of them cite nothing.
+WORKS_WITHOUT_REFERENCES_SQL = """
+SELECT w.publication_year, w.type, count(*) AS n_works, count_if(r.work_id IS NULL) AS n_without_references
+FROM works AS w LEFT JOIN (SELECT DISTINCT work_id FROM works_referenced_works) AS r ON r.work_id = w.id
+WHERE w.publication_year >= :since
+GROUP BY ALL
 """
 
 
@@ -58,8 +48,8 @@ def run_sql(spark: SparkSession, sql: str, args: dict | None = None) -> DataFram
     return spark.sql(sql, args=args or {})
 
 
-def sql_over_tables(spark: SparkSession, root: str, sql: str = COLLABORATORS_SQL,
+def sql_over_tables(spark: SparkSession, root: str, sql: str = WORKS_WITHOUT_REFERENCES_SQL,
                     args: dict | None = None) -> DataFrame:
     """Ad hoc SQL over the flat tables of the snapshot under `root`."""
     register_derived(spark, root)
-    return run_sql(spark, sql, args if args is not None else {"author": DEFAULT_AUTHOR})
+    return run_sql(spark, sql, args if args is not None else {"since": 2000})

@@ -6,6 +6,7 @@ checkpoint location (`spark.checkpoint.dir`), never in a machine-local folder.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -36,7 +37,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint location of this session.
 
     Uses the context's checkpoint directory or `spark.checkpoint.dir`. Only when
-    neither is set (a local test session) is a fresh local folder created and set.
+    neither is set and the session runs on one machine is a fresh local folder created and set;
+    on a cluster, whose executors don't share such a folder, that raises ValueError.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -49,6 +51,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         except Exception:
             conf_dir = None
     if not conf_dir:
+        if not re.match(r"local($|\[)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         conf_dir = tempfile.mkdtemp(prefix="biblioflat-checkpoints-")
     sc.setCheckpointDir(conf_dir)
     return sc.getCheckpointDir() or conf_dir

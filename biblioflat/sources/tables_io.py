@@ -30,7 +30,9 @@ def _writer(df: DataFrame, row_group_rows: int | None = None, bloom_column: str
     if row_group_rows:
         w = w.option("parquet.block.row.count.limit", str(row_group_rows))
     if bloom_column:
-        w = w.option(f"parquet.bloom.filter.enabled#{bloom_column}", "true")
+        # Parquet leaves the filter out of a column chunk that is wholly dictionary-encoded.
+        w = (w.option(f"parquet.bloom.filter.enabled#{bloom_column}", "true")
+             .option(f"parquet.enable.dictionary#{bloom_column}", "false"))
     return w
 
 

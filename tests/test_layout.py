@@ -56,6 +56,18 @@ def test_table_is_clustered(spark, flat_dirs, name):
     assert summary[name]["sort_keys"] == ",".join(s.sort_keys)
 
 
+def test_first_key_has_bloom_filter(spark, flat_dirs):
+    _, after, _ = flat_dirs
+    for name in ("works", "works_authorships", "works_topics", "authors_counts_by_year"):
+        key = catalog.spec(name).sort_keys[0]
+        for path in glob.glob(os.path.join(table_path(after, name), "part-*.parquet")):
+            footer = spark.sparkContext._jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(
+                spark.sparkContext._jsc.hadoopConfiguration(), spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path))
+            for block in footer.getBlocks():
+                column = next(c for c in block.getColumns() if c.getPath().toDotString() == key)
+                assert column.getBloomFilterOffset() > 0, (name, path)
+
+
 def test_sort_table_positions_follow_keys(spark, flat_dirs):
     before, _, _ = flat_dirs
     rows = sort_table(spark, before, "works_authorships", row_group_rows=25).collect()

@@ -1,28 +1,27 @@
-"""Ad hoc SQL over the registered flat tables: the default collaborator statement
-with a bound author equals the DataFrame query for that author, and a statement
-over written tables sees exactly the written rows."""
+"""Ad hoc SQL over the registered flat tables: the default statement with a bound year
+equals a count in plain Python, and a statement over written tables sees exactly the written rows."""
 
 from __future__ import annotations
 
 import os
 import tempfile
+from collections import defaultdict
 
-import pytest
-
-from biblioflat.plans import coauthors
 from biblioflat.plans.flat_tables import flat_table
 from biblioflat.plans.flatten import flatten_works
 from biblioflat.plans.sql import register_written, run_sql, sql_over_tables
 from tests.compare import assert_same_rows
 
 
-@pytest.mark.parametrize("author", ["A1", "A2", "A404"])
-def test_bound_author_matches_dataframe_query(spark, odd_root, author):
-    target = coauthors.ID_PREFIX + author
-    got = sql_over_tables(spark, odd_root, args={"author": target})
-    want = coauthors.collaborators(spark, odd_root, target=target)
-    rows = [(r["collaborator"], r["n_papers"]) for r in want.collect()]
-    assert_same_rows(got, ["collaborator", "n_papers"], rows)
+def test_default_statement_equals_plain_python(spark, odd_root):
+    citing = {r.work_id for r in flat_table(spark, odd_root, "works_referenced_works").select("work_id").collect()}
+    want = defaultdict(lambda: [0, 0])
+    for w in flat_table(spark, odd_root, "works").select("id", "publication_year", "type").collect():
+        if w.publication_year is not None and w.publication_year >= 2010:
+            want[w.publication_year, w.type][0] += 1
+            want[w.publication_year, w.type][1] += w.id not in citing
+    got = sql_over_tables(spark, odd_root, args={"since": 2010})
+    assert_same_rows(got, ["publication_year", "type", "n_works", "n_without_references"], [(*k, *v) for k, v in want.items()])
 
 
 def test_sql_over_written_tables(spark, odd_root):
