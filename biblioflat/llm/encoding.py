@@ -11,13 +11,17 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 CACHED_PIECES = 1_000_000
+_SPACE = r"[\x00-\x20\x7f-\x{a0}\p{Z}]"
 #: Places that keep a text from being cut at every space, line break, and full stop or comma before one of them.
-_TIED = re.compile(r"\s\s|[\W_][.,]|\0").search
+TIED = _SPACE + _SPACE + r"|[^\p{L}\p{N}][.,]|\x00"
 _CUT = re.compile(r"(?<=[^\W\d_])(?=[.,\n])|(?<=[.,])(?=\n)|(?<=[^\s]\n)(?=[^\s])")
 #: A word of Latin letters, which is one token group for both tokenizers.
 _LATIN = re.compile("( ?)([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+)").fullmatch
@@ -74,9 +78,17 @@ class Encoder(dict):
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text; null counts as empty."""
+        return next(self.encode_all(pa.array([text], pa.string())))
+
+    def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text of a column."""
+        for text, tied in zip(texts, pc.match_substring_regex(texts, TIED).to_pylist()):
+            yield self._encode(text.as_py(), tied)
+
+    def _encode(self, text: str | None, tied: bool) -> bytes:
         if not text:
             return b""
-        if not _TIED(text) and not text[0].isspace() and not text[-1].isspace():
+        if not tied and not text[0].isspace() and not text[-1].isspace():
             cut = (text + "\0").replace(" ", "\0 ").replace("\n", "\0\n\0").replace(".\0", "\0.\0").replace(",\0", "\0,\0")
             return b"".join(map(self.__getitem__, filter(None, cut.split("\0"))))
         try:

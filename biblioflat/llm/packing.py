@@ -26,11 +26,11 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int, id_col: str =
     """Columns doc_id and ids (little-endian unsigned 32-bit integers, the end id last) for every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer).encode, np.array([end_id], "<u4").tobytes()
+        encode, end = encoder(tokenizer).encode_all, np.array([end_id], "<u4").tobytes()
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([encode(t.as_py()) + end for t in batch.column(1)], pa.binary())], ["doc_id", "ids"])
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([ids + end for ids in encode(batch.column(1))], pa.binary())], ["doc_id", "ids"])
 
     return docs.select(F.col(id_col).cast("bigint"), F.col(text_col).cast("string")).mapInArrow(run, "doc_id bigint, ids binary")
 

@@ -41,11 +41,13 @@ class WaveletMatrix:
         """From an array of ids; it has as many planes as the largest id has bits."""
         planes, ranks, now = [], [], ids
         for bit in reversed(range(int(ids.max()).bit_length() if len(ids) else 0)):
-            ones = (now >> bit) & 1 != 0
-            counts = np.add.reduceat(ones, np.arange(0, len(ones), STEP), dtype=np.int64)
-            ranks.append(np.r_[0, np.cumsum(counts)].astype("<u4").tobytes())
-            planes.append(np.packbits(ones).tobytes())
-            now = np.concatenate([now[~ones], now[ones]])
+            ones = (now & now.dtype.type(1 << bit)).astype(bool)
+            plane = np.packbits(ones)
+            blocks = np.bitwise_count(np.pad(plane, (0, -len(plane) % (STEP // 8)))).reshape(-1, STEP // 8)
+            ranks.append(np.r_[0, np.cumsum(blocks.sum(axis=1, dtype=np.int64))].astype("<u4").tobytes())
+            planes.append(plane.tobytes())
+            # Taking by place is faster than by a mask.
+            now = np.concatenate([now.take(np.flatnonzero(~ones)), now.take(np.flatnonzero(ones))])
         return cls(planes, ranks, len(ids))
 
     def _ones(self, plane: int, at: int) -> int:
@@ -119,7 +121,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int,
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer).encode, np.array([end_id], "<u4").tobytes()
+        encode, end = encoder(tokenizer).encode_all, np.array([end_id], "<u4").tobytes()
         part, shard, doc_ids, texts, size = None, 0, [], [], 0
 
         def result() -> pa.RecordBatch:
@@ -132,10 +134,10 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int,
         schema = pa.schema([("part", pa.int32()), ("shard", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
                             ("planes", pa.list_(pa.binary())), ("ranks", pa.list_(pa.binary()))])
         for batch in batches:
-            for number, doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+            for number, doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), encode(batch.column(2))):
                 part = number
                 doc_ids.append(doc)
-                texts.append(encode(text.as_py()) + end)
+                texts.append(text + end)
                 size += len(texts[-1]) // 4
                 if size >= SHARD_TOKENS:
                     yield result()
