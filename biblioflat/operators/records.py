@@ -20,12 +20,12 @@ def require_id(records: DataFrame, col: str = "id") -> DataFrame:
 
 
 def _pick(records: DataFrame, key: str, pick) -> DataFrame:
-    cols = records.columns
+    """The picked line of each key. Every column has its own aggregate, so columns that nobody reads are pruned."""
     line = F.struct(*[F.col(c) for c in LINE_ORDER])
     return (
         records.groupBy(key)
-        .agg(pick(F.struct(*[F.col(c) for c in cols]), line).alias("_r"))
-        .select("_r.*")
+        .agg(*[pick(F.col(c), line).alias(c) for c in records.columns if c != key])
+        .select(*records.columns)
     )
 
 

@@ -19,7 +19,7 @@ from biblioflat.operators.ranking import top_k
 from biblioflat.operators.records import first_seen, require_id
 from biblioflat.plans import flat_tables
 from biblioflat.plans.flat_tables import flat_table
-from biblioflat.session import checkpoint_dir
+from biblioflat.session import stored
 from biblioflat.sources.records import read_records
 
 DEFAULT_SEEDS = tuple(f"{ID_PREFIX}W{i}" for i in range(1, 6))
@@ -68,9 +68,8 @@ def neighbourhood(edges: DataFrame, seeds: Seeds, direction: str = "both") -> Da
 def _step(edges: DataFrame, frontier: DataFrame, direction: str) -> DataFrame:
     """Distinct ids one edge away from the frontier ids, in the traversal direction.
 
-    Each side is a semi-join of the edge scan against the frontier: a small
-    frontier is broadcast once measured, so the edge table is only scanned (two
-    columns) and never shuffled or deduplicated as a whole.
+    Each side is a semi-join of the edge scan (two columns) against the frontier. The
+    edge table is shuffled only if the frontier is too large to be broadcast.
     """
     parts = []
     if direction in ("both", "cited"):
@@ -92,11 +91,10 @@ def hops(edges: DataFrame, seeds: Seeds, k: int = 3, direction: str = "both") ->
     """Every id within k steps of the seeds with its least hop count (at least 1).
 
     Breadth-first: each round steps from the frontier along the edges and removes
-    ids already reached with an anti-join; the new frontier and the reached set are
-    checkpointed every round, so plans stay short and sizes are measured.
+    ids already reached with an anti-join. Only the new ids of a round are stored, so
+    plans stay short and the planner knows the frontier's size.
     """
     spark = edges.sparkSession
-    checkpoint_dir(spark)
     if direction not in ("both", "citing", "cited"):
         raise ValueError(f"direction must be 'both', 'citing' or 'cited', not {direction!r}")
     edges = edges.select("work_id", "referenced_work_id")
@@ -104,11 +102,12 @@ def hops(edges: DataFrame, seeds: Seeds, k: int = 3, direction: str = "both") ->
         frontier = seeds.select(F.col(seeds.columns[0]).alias("node")).distinct()
     else:
         frontier = spark.createDataFrame([(s,) for s in sorted(set(seeds))], "node string")
+    frontier = stored(frontier, "hop")
     reached = spark.createDataFrame([], "work_id string, hop int")
     for h in range(1, k + 1):
         step = _step(edges, frontier, direction)
-        new = step.join(reached.select("work_id"), "work_id", "left_anti").checkpoint(eager=True)
-        reached = reached.unionByName(new.select("work_id", F.lit(h).alias("hop"))).checkpoint(eager=True)
+        new = stored(step.join(reached.select("work_id"), "work_id", "left_anti"), "hop")
+        reached = reached.unionByName(new.select("work_id", F.lit(h).alias("hop")))
         if new.isEmpty():
             break
         frontier = new.select(F.col("work_id").alias("node"))
@@ -122,7 +121,7 @@ def export(work_records: DataFrame, source_records: DataFrame, edges: DataFrame,
     Only record lines and edges of the requested ids are read into the shuffle;
     list fields are built from distinct values, sorted.
     """
-    wanted = ids.select(F.col(ids.columns[0]).alias("id")).distinct()
+    wanted = stored(ids.select(F.col(ids.columns[0]).alias("id")).distinct(), "export-ids")
     lines = require_id(work_records).join(wanted, "id", "left_semi").select(
         "id", "title", "display_name", "doi", "publication_date", "type", "language",
         "authorships", "abstract_inverted_index", "primary_location", "open_access",
@@ -235,20 +234,20 @@ def abstract_text(spark: SparkSession, root: str) -> DataFrame:
 
 def related_works_for(spark: SparkSession, root: str, works: Seeds = DEFAULT_SEEDS) -> DataFrame:
     """Related works listed for given works, with their titles."""
-    rel = flat_table(spark, root, "works_related_works").transform(_in("work_id", works))
-    titles = flat_table(spark, root, "works").select(
-        F.col("id").alias("related_work_id"), F.col("title").alias("related_title")
-    ).distinct()
+    rel = stored(flat_table(spark, root, "works_related_works").transform(_in("work_id", works))
+                 .select("work_id", "related_work_id").distinct(), "related-works")
+    titles = (flat_table(spark, root, "works")
+              .select(F.col("id").alias("related_work_id"), F.col("title").alias("related_title"))
+              .join(rel.select("related_work_id"), "related_work_id", "left_semi").distinct())
     return (rel.join(titles, "related_work_id", "left")
             .select("work_id", "related_work_id", "related_title").distinct())
 
 
 def retracted_works(spark: SparkSession, root: str) -> DataFrame:
     """Retracted works and how many works in the snapshot still cite them."""
-    w = flat_table(spark, root, "works")
-    retracted = (w.groupBy(F.col("id").alias("work_id"))
-                 .agg(F.max(F.col("is_retracted")).alias("_r"), F.min("title").alias("title"))
-                 .where(F.col("_r")))
+    w = flat_table(spark, root, "works").select(F.col("id").alias("work_id"), "title", "is_retracted")
+    ids = stored(w.where("is_retracted").select("work_id").distinct(), "retracted-works")
+    retracted = stored(w.join(ids, "work_id", "left_semi").groupBy("work_id").agg(F.min("title").alias("title")), "retracted-works")
     counts = citation_counts(_edges(spark, root).join(
         retracted.select(F.col("work_id").alias("referenced_work_id")), "referenced_work_id", "left_semi"))
     return (retracted.join(counts, "work_id", "left")

@@ -15,7 +15,7 @@ from biblioflat.operators.ranking import ordered_positions, top_k
 from biblioflat.operators.records import first_seen_lines, require_id
 from biblioflat.plans import flat_tables
 from biblioflat.plans.flat_tables import flat_table
-from biblioflat.session import checkpoint_dir
+from biblioflat.session import stored
 from biblioflat.sources.records import read_records
 
 DEFAULT_AUTHOR = ID_PREFIX + "A1"
@@ -34,7 +34,7 @@ def target_works(authorships: DataFrame, author_id: str) -> DataFrame:
 
 def works_of_author(authorships: DataFrame, author_id: str) -> DataFrame:
     """Every authorship row of the author's works, each as often as it occurs."""
-    return authorships.join(target_works(authorships, author_id), "work_id", "left_semi")
+    return authorships.join(stored(target_works(authorships, author_id), "author-works"), "work_id", "left_semi")
 
 
 def collaborator_counts(authorships: DataFrame, authors: DataFrame, works: DataFrame,
@@ -48,13 +48,10 @@ def collaborator_counts(authorships: DataFrame, authors: DataFrame, works: DataF
     co = (works_of_author(authorships, author_id)
           .where(F.col("author_id") != author_id)
           .select("author_id", "work_id").distinct())
-    # Materialised once into the shared checkpoint folder: it feeds three joins, and its
-    # measured size lets the planner decide whether to broadcast it.
-    checkpoint_dir(co.sparkSession)
-    co = co.checkpoint(eager=True)
+    co = stored(co, "co-authors")  # it feeds three joins
     # The author and work tables are first cut down to the target's neighbourhood by
-    # semi-joins (the small side is broadcast once measured), so only those rows are
-    # deduplicated and shuffled, not the whole tables.
+    # semi-joins. While the neighbourhood is small enough to be broadcast, only those rows
+    # are deduplicated and shuffled, not the whole tables.
     names = (authors.select(F.col("id").alias("author_id"), F.col("display_name"))
              .join(co.select("author_id"), "author_id", "left_semi").distinct())
     # A matched work with a null title keeps its collaborator group but adds no paper.
@@ -77,7 +74,7 @@ def nested_collaborator_counts(work_records: DataFrame, author_id: str) -> DataF
     first-seen choice (and its shuffle) runs over those works alone.
     """
     names_author = F.exists(F.col("authorships"), lambda a: a["author"]["id"] == author_id)
-    candidate_ids = require_id(work_records).where(names_author).select("id").distinct()
+    candidate_ids = stored(require_id(work_records).where(names_author).select("id").distinct(), "author-works")
     lines = require_id(work_records).join(candidate_ids, "id", "left_semi")
     first = first_seen_lines(lines)
     chosen = lines.join(first, ["id", "source_file", "line_no"], "left_semi").where(names_author)
@@ -94,9 +91,9 @@ def nested_collaborator_counts(work_records: DataFrame, author_id: str) -> DataF
 def author_pairs(authorships: DataFrame) -> DataFrame:
     """Unordered pairs of distinct authors sharing works, with the shared-work count.
 
-    Pairs are formed per work from its distinct authors by an equi-join on work_id;
-    a work with thousands of authors yields its pairs across tasks (adaptive skew
-    handling splits that key), and the per-pair count is partially aggregated.
+    Pairs are formed per work from its distinct authors by an equi-join on work_id, and
+    the per-pair count is partially aggregated. One task makes all pairs of a work,
+    unless its authors alone make a partition that adaptive skew handling splits.
     """
     return _pairs(authorships.select("work_id", F.col("author_id").alias("m")), "author_a", "author_b")
 

@@ -10,7 +10,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins from measured
 # sizes (broadcasting only sides under the threshold) and splits skewed partitions.
@@ -61,3 +61,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_location(spark: SparkSession, label: str) -> str:
     """A new, unique folder path for one job run under the shared checkpoint location."""
     return f"{checkpoint_dir(spark).rstrip('/')}/biblioflat/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """`df` written once as Parquet under the shared checkpoint location and read back.
+
+    The planner then knows its true size before it chooses a join: a small set of ids is
+    broadcast, and the large table that it selects from isn't shuffled. A checkpoint would
+    keep the size estimate of the plan behind it.
+    """
+    path = work_location(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -97,13 +97,27 @@ def record_schema(entity: str) -> T.StructType:
     return T.StructType.fromDDL(RECORD_SCHEMAS[entity])
 
 
+def _numbers_as_text(kind: T.DataType) -> T.DataType:
+    if isinstance(kind, T.NumericType):
+        return T.StringType()
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_numbers_as_text(kind.elementType))
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _numbers_as_text(f.dataType)) for f in kind.fields])
+    return kind
+
+
 def _json_field_type(field: T.StructField) -> T.DataType:
-    """How a record field is read from JSON: key/value lists and the abstract are objects."""
+    """How a record field is read from JSON.
+
+    Key/value lists and the abstract are objects. Numbers are read as text and cast later,
+    because some files put them in quotes.
+    """
     if field.dataType == _KV_TYPE:
         return T.MapType(T.StringType(), T.StringType())
     if field.name == "abstract_inverted_index":
-        return T.MapType(T.StringType(), T.ArrayType(T.IntegerType()))
-    return field.dataType
+        return T.MapType(T.StringType(), T.ArrayType(T.StringType()))
+    return _numbers_as_text(field.dataType)
 
 
 def json_schema(entity: str) -> T.StructType:
@@ -118,8 +132,8 @@ def _to_record(field: T.StructField) -> F.Column:
         return F.map_entries(c).cast(_KV_TYPE).alias(field.name)
     if field.name == "abstract_inverted_index":
         return F.transform(F.map_entries(c), lambda e: F.struct(
-            e["key"].alias("word"), e["value"].alias("positions"))).alias(field.name)
-    return c.alias(field.name)
+            e["key"].alias("word"), e["value"].cast("array<int>").alias("positions"))).alias(field.name)
+    return c.cast(field.dataType).alias(field.name)
 
 
 def entity_glob(root: str, entity: str) -> str:
@@ -138,7 +152,8 @@ def numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         Window.unboundedPreceding, -1)
     offsets = splits.select("file_path", "block_start", "_first",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return raw.join(offsets, ["file_path", "block_start"]).select(
+    # One row per file split, so the lines themselves are not shuffled.
+    return raw.join(F.broadcast(offsets), ["file_path", "block_start"]).select(
         "file_path", (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).alias("line_no"), "value")
 
 

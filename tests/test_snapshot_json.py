@@ -91,6 +91,17 @@ def test_non_string_values_become_json_text(spark):
     assert rows["A9"]["source_file"] == "data/authors/updated_date=2024-01-01/part_000000.gz"
 
 
+def test_quoted_numbers_are_numbers(spark):
+    root = tempfile.mkdtemp(prefix="mirror-")
+    path = os.path.join(root, "data/concepts/updated_date=2024-01-01/part_000000.gz")
+    os.makedirs(os.path.dirname(path))
+    with gzip.open(path, "wt", encoding="utf-8") as fh:
+        fh.write('{"id": "C1", "works_count": "7", "level": 2, "related_concepts": [{"id": "C2", "level": "1", "score": "0.5"}]}\n')
+    [row] = read_snapshot_json(spark, root, "concepts").collect()
+    assert (row["works_count"], row["level"]) == (7, 2)
+    assert (row["related_concepts"][0]["level"], row["related_concepts"][0]["score"]) == (1, 0.5)
+
+
 def test_missing_entity_gives_no_rows(spark):
     root = tempfile.mkdtemp(prefix="mirror-")
     assert read_snapshot_json(spark, root, "topics").count() == 0
