@@ -146,8 +146,7 @@ def author_yearly_counts(spark: SparkSession, root: str) -> DataFrame:
 def country_yearly_output(spark: SparkSession, root: str) -> DataFrame:
     """Upstream yearly work and citation counts summed over each country's institutions.
 
-    The country and the yearly counts come from the same first-seen institution
-    record, so the two tables meet without a join.
+    The country and the yearly counts come from the same first-seen institution record.
     """
     parents = entity_rows(read_records(spark, root, "institutions"), "institutions")
     yearly = build(parents, "institutions_counts_by_year")
