@@ -47,5 +47,18 @@ def test_every_token_once(spark, rows, monkeypatch):
     assert sum(len(s) == 1 for s in full) > 0.7 * len(full)
 
 
+def test_related_documents_of_distant_partitions_meet(spark):
+    rng, plain = random.Random(5), Tokenizer.from_file(tokenizer_path(NAME))
+    words = [w for w in sorted({"".join(filter(str.isalpha, t)) for t in plain.get_vocab()}) if w.isascii() and w.islower() and len(w) > 3 and w != "long"]
+    single = [w for w in rng.sample(words, 5000) if len(plain.encode(f"{w} {w}", add_special_tokens=False).ids) == 2][:600]
+    # Documents i and i + 60 share their words with no other one, fill a sequence and lie more than a million tokens apart.
+    small = [(i, " ".join(rng.choices(single[i % 60 * 10:i % 60 * 10 + 10], k=31))) for i in range(120)]
+    docs = spark.createDataFrame([*small[:60], (1000, " ".join(["long"] * (64 * 17_500 - 1))), *small[60:]], "doc_id long, text string").coalesce(1)
+    sequences = defaultdict(set)
+    for p in pack_documents(docs, tokenizer_path(NAME), 1, length=64).where("doc_id < 1000").select("doc_id", "sequence_id").collect():
+        sequences[p.sequence_id].add(p.doc_id)
+    assert sorted(map(sorted, sequences.values())) == [[i, i + 60] for i in range(60)]
+
+
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), tokenizer_path(NAME), 1).collect() == []
