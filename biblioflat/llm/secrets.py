@@ -74,15 +74,24 @@ def label_by_format(found: DataFrame) -> DataFrame:
 def sift(found: DataFrame, labelled: DataFrame, most_labelled: int = 20_000, trees: int = 20, seed: int = 7) -> DataFrame:
     """Columns doc_id, secret, position and score (0 to 1) for every candidate.
 
-    The forest learns from `labelled`, candidates with a `label` of 0 or 1, of which `most_labelled` at most are used, chosen
-    by a hash. A provider's own format always has the score 1. If the labels have one value only, there is nothing to learn, and every candidate gets the score 1.
+    The forest learns from `labelled`, candidates with a `label` of 0 or 1. Each distinct secret counts once for a label, and
+    each label gives half of `most_labelled` secrets at most, chosen by a hash and weighted back to the label's true share.
+    A provider's own format always has the score 1. With one label only there is nothing to learn: every candidate
+    gets the score 1, but without positive labels the formats of other things get 0.
     """
-    rows = written(labelled.where("label IS NOT NULL").orderBy(F.xxhash64("secret"), "secret", "doc_id").limit(most_labelled), "labelled-findings")
-    if rows.select("label").distinct().count() < 2:
-        return found.select("doc_id", "secret", "position", F.lit(1.0).alias("score"))
+    once = written(labelled.where("label IS NOT NULL").groupBy("label", "secret").agg(F.min(F.struct("doc_id", *FEATURES)).alias("row"))
+                   .select("label", "secret", "row.*"), "labelled-findings")
+    counts = {r["label"]: r["count"] for r in once.groupBy("label").count().collect()}
+    if len(counts) < 2:
+        harmless = F.col("secret").rlike(OTHER_FORMATS) & ~F.col("secret").rlike(SECRET_FORMATS) & F.lit(1 not in counts)
+        return found.select("doc_id", "secret", "position", F.when(harmless, 0.0).otherwise(1.0).alias("score"))
+    most = most_labelled // 2
+    negative, positive = (once.where(F.col("label") == label).orderBy(F.xxhash64("secret"), "secret").limit(most)
+                          .withColumn("weight", F.lit(max(1.0, counts[label] / most))) for label in (0, 1))
+    rows = written(negative.union(positive), "learning-findings")
     certain = F.col("secret").rlike(SECRET_FORMATS)
     join = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=5, seed=seed).fit(join.transform(rows))
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=5, seed=seed, weightCol="weight").fit(join.transform(rows))
     return forest.transform(join.transform(found)).select("doc_id", "secret", "position", F.when(certain, 1.0).otherwise(vector_to_array("probability")[1]).alias("score"))
 
 

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
-from biblioflat.llm.secrets import PLACEHOLDER, find_secrets, redact
+from pyspark.sql import functions as F
+
+from biblioflat.llm.secrets import PLACEHOLDER, candidates, find_secrets, label_by_format, redact, sift
+from biblioflat.llm.tables import written
 
 
 def made_up_documents():
@@ -41,5 +44,18 @@ def test_finds_and_redacts(spark):
         assert clean[i]["secret"] == "x"
 
 
+def test_harmless_formats_stay_without_any_secret(spark):
+    texts = ["card 4000123412341234 is", "on 2024-01-02-2024-03-04 at", "id 0a1b2c3d-0000-4000-8000-0a1b2c3d4e5f x", "see-chapter-12-for-details"]
+    assert find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect() == []
+
+
+def test_copies_do_not_crowd_out_the_rare_label(spark):
+    rows, planted = made_up_documents()
+    found = written(label_by_format(candidates(spark.createDataFrame(rows, "doc_id long, text string, x string"), [])), "test")
+    copies = found.where("label = 0").limit(1).crossJoin(spark.range(5000).select("id")).withColumn("doc_id", F.col("id") + 1000).drop("id")
+    scores = sift(found, found.union(copies), most_labelled=100).where("score >= 0.5").collect()
+    assert {r.doc_id: r["secret"] for r in scores} == planted
+
+
 def test_empty_table(spark):
     assert find_secrets(spark.createDataFrame([], "doc_id long, text string")).collect() == []
