@@ -53,12 +53,19 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=content, compression_params=params)
 
 
-def _rising_rates(totals: list[tuple[int, int]], share: float) -> list[float]:
-    """For each total, the smoothed share of toxic texts; neighbours are pooled until the shares rise."""
+def _rising_rates(totals: list[tuple[int, int]], counts: tuple[int, int] | None = None) -> list[float]:
+    """For each total, the smoothed share of toxic texts; neighbours are pooled until the shares rise.
+
+    `counts` are the numbers of ordinary and toxic texts behind the sample, which is weighted back to their shares.
+    """
+    sampled = [sum(y == label for _, y in totals) for label in (0, 1)]
+    known = counts or sampled
+    weights = [k / max(1, sum(known)) * len(totals) / max(1, n) for k, n in zip(known, sampled)]
+    share = (known[1] + 1) / (sum(known) + 2)
     pools: list[list[float]] = []
     for total in range(LARGEST_TOTAL + 1):
         labels = [y for t, y in totals if t == total]
-        pools.append([sum(labels) + share / 4, len(labels) + 0.25, 1])
+        pools.append([sum(labels) * weights[1] + share / 4, sum(weights[y] for y in labels) + 0.25, 1])
         while len(pools) > 1 and pools[-2][0] * pools[-1][1] >= pools[-1][0] * pools[-2][1]:
             last = pools.pop()
             pools[-1] = [a + b for a, b in zip(pools[-1], last)]
@@ -68,7 +75,7 @@ def _rising_rates(totals: list[tuple[int, int]], share: float) -> list[float]:
 class ToxicityModel:
     """Two dictionaries, and the score for each number of bytes that the toxic one saves."""
 
-    def __init__(self, toxic: list[str], ordinary: list[str]):
+    def __init__(self, toxic: list[str], ordinary: list[str], counts: tuple[int, int] | None = None):
         pieces = lambda words: set().union(*map(_pieces, words)) if words else ()
         bad, good = _document_counts(toxic, pieces), _document_counts(ordinary, pieces)
         share = (len(toxic) + 1) / (len(toxic) + len(ordinary) + 2)
@@ -93,7 +100,7 @@ class ToxicityModel:
         self.dictionaries = (own_text + common, b"\n" * len(own_text) + common)
         self._open()
         totals = [(self._total(t), y) for y, texts in ((1, toxic), (0, ordinary)) for t in texts]
-        self.scores = _rising_rates(totals, share)
+        self.scores = _rising_rates(totals, counts)
 
     def _open(self) -> None:
         self.toxic, self.ordinary = map(_compressor, self.dictionaries)
@@ -129,16 +136,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_texts: int = 1500, or
     """Learns from a bounded sample of labelled documents.
 
     The sample holds up to `toxic_texts` and `ordinary_texts` documents, chosen by a hash of the id from the
-    labels (doc_id, toxic) outside the held-out third, and the first `chars` characters of each. Null
+    labels (doc_id, toxic) outside the held-out third, and the first `chars` characters of each. Scores are
+    weighted by the counts of both labels, so they mean the same for every size of the sample. Null
     labels and texts are passed over. Without labelled texts every document gets the score 0.5.
     """
+    known = learning_rows(labels).where("toxic IN (0, 1)").select("doc_id", "toxic").distinct().groupBy("toxic").count()
+    counts = {r["toxic"]: r["count"] for r in known.collect()}
     samples = []
     for value, count in ((1, toxic_texts), (0, ordinary_texts)):
         ids = (learning_rows(labels).where(F.col("toxic") == value).select("doc_id").distinct()
                .orderBy(F.xxhash64("doc_id"), "doc_id").limit(count))
         rows = docs.join(F.broadcast(ids), "doc_id", "left_semi").where("text IS NOT NULL").select("doc_id", F.substring("text", 1, chars))
         samples.append([t for _, t in sorted(map(tuple, rows.collect()))])
-    return ToxicityModel(*samples)
+    return ToxicityModel(*samples, (counts.get(0, 0), counts.get(1, 0)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -30,6 +30,17 @@ def test_language_and_toxicity(spark):
     assert len(scores) == 603 and all((scores[i] >= 0.7) == bool(y) for i, y in labels)
 
 
+def test_toxicity_scores_do_not_depend_on_the_sample(spark):
+    rng = random.Random(2)
+    rows = []
+    for i in range(900):
+        words = ["".join(rng.choices(["ka", "lo", "mi", "ter"], k=3)) for _ in range(40)]
+        rows.append((i, " ".join(words + ["nastyword"] * (i % 10 == 0)), int(i % 5 == 0)))  # made up: half of the toxic texts have the mark
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    every, few = fit_toxicity(docs, docs.select("doc_id", "toxic")), fit_toxicity(docs, docs.select("doc_id", "toxic"), ordinary_texts=60)
+    assert abs(every.score("kalomi") - few.score("kalomi")) < 0.05 and min(every.score("nastyword"), few.score("nastyword")) > 0.7
+
+
 def test_url_rules(spark):
     urls = {"https://A.Example.NET/en/x?q": ("a.example.net", "/en/x", "example.net/en/", "allow"), "http://net/": ("net", "/", "net/", "block"),
             "http://x.net": ("x.net", "", None, "allow"), "//x.net/": ("", "", None, "allow"), None: ("", "", None, "allow"),
