@@ -3,13 +3,13 @@
 Both dictionaries end with the same frequent ordinary words. The toxic one begins with the stretches of
 toxic texts that ordinary texts lack. A window of text, here a word, that is shorter when compressed with
 the toxic dictionary shares such a stretch. A document's score is the share of toxic texts among labelled
-ones whose windows save as many bytes.
+ones whose strongest passage saves as many bytes, so length alone doesn't raise it.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from math import log
 
 import pyarrow as pa
@@ -17,13 +17,15 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from biblioflat.llm.tables import ASCII_WORDS, learning_rows, read_table, utf8
+from biblioflat.llm.tables import ASCII_WORDS, learning_rows, read_table, utf8, written
 
 #: Shortest match that the compressor looks for, in bytes.
 MATCH = 6
 #: Ends both dictionaries and every window, so that no window is stored uncompressed.
 END = b"\n0123456789abcdefghijklmnopqrstuvwxyz\n"
 CACHED_WINDOWS = 400_000
+#: Windows in a passage.
+PASSAGE = 64
 #: Larger totals of saved bytes count as this one.
 LARGEST_TOTAL = 24
 
@@ -37,10 +39,10 @@ def _pieces(word: bytes) -> set[bytes]:
     return {framed[i:i + MATCH] for i in range(len(framed) - MATCH + 1)}
 
 
-def _document_counts(texts: Iterable[str], units) -> Counter:
+def _document_counts(texts: Iterable[set[bytes]], units) -> Counter:
     counts: Counter = Counter()
-    for text in texts:
-        counts.update(units(set(_windows(text))))
+    for windows in texts:
+        counts.update(units(windows))
     return counts
 
 
@@ -73,9 +75,9 @@ def _rising_rates(totals: list[tuple[int, int]], counts: tuple[int, int] | None
 
 
 class ToxicityModel:
-    """Two dictionaries, and the score for each number of bytes that the toxic one saves."""
+    """Two dictionaries from the distinct windows of labelled texts, and the score for each number of bytes that the toxic one saves."""
 
-    def __init__(self, toxic: list[str], ordinary: list[str], counts: tuple[int, int] | None = None):
+    def __init__(self, toxic: list[set[bytes]], ordinary: list[set[bytes]]):
         pieces = lambda words: set().union(*map(_pieces, words)) if words else ()
         bad, good = _document_counts(toxic, pieces), _document_counts(ordinary, pieces)
         share = (len(toxic) + 1) / (len(toxic) + len(ordinary) + 2)
@@ -99,8 +101,7 @@ class ToxicityModel:
         # Equal lengths, because zstandard sizes its tables by the dictionary.
         self.dictionaries = (own_text + common, b"\n" * len(own_text) + common)
         self._open()
-        totals = [(self._total(t), y) for y, texts in ((1, toxic), (0, ordinary)) for t in texts]
-        self.scores = _rising_rates(totals, counts)
+        self.scores = [0.5] * (LARGEST_TOTAL + 1)
 
     def _open(self) -> None:
         self.toxic, self.ordinary = map(_compressor, self.dictionaries)
@@ -113,9 +114,9 @@ class ToxicityModel:
         self.__dict__.update(state)
         self._open()
 
-    def _total(self, text: str | None) -> int:
-        """By how many bytes the windows are shorter with the toxic dictionary, all together."""
-        total, cache = 0, self.cache
+    def total(self, text: str | None) -> int:
+        """By how many bytes the windows of the strongest passage are shorter with the toxic dictionary, all together."""
+        gains, cache = [], self.cache
         for window in _windows(text):
             gain = cache.get(window)
             if gain is None:
@@ -124,43 +125,59 @@ class ToxicityModel:
                 if len(cache) >= CACHED_WINDOWS:
                     cache.clear()
                 cache[window] = gain
-            total += gain if gain > 0 else 0
-        return min(total, LARGEST_TOTAL)
+            gains.append(gain if gain > 0 else 0)
+        best = total = sum(gains[:PASSAGE])
+        if any(gains):
+            for new, old in zip(gains[PASSAGE:], gains):
+                total += new - old
+                best = max(best, total)
+        return min(best, LARGEST_TOTAL)
 
     def score(self, text: str | None) -> float:
         """Likelihood from 0 to 1 that the text is labelled toxic."""
-        return self.scores[self._total(text)]
+        return self.scores[self.total(text)]
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_texts: int = 1500, ordinary_texts: int = 4000, chars: int = 20_000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_texts: int = 1500, ordinary_texts: int = 4000) -> ToxicityModel:
     """Learns from a bounded sample of labelled documents.
 
     The sample holds up to `toxic_texts` and `ordinary_texts` documents, chosen by a hash of the id from the
-    labels (doc_id, toxic) outside the held-out third, and the first `chars` characters of each. Scores are
+    labels (doc_id, toxic) outside the held-out third, and whole texts are read. Scores are
     weighted by the counts of both labels, so they mean the same for every size of the sample. Null
     labels and texts are passed over. Without labelled texts every document gets the score 0.5.
     """
     known = learning_rows(labels).where("toxic IN (0, 1)").select("doc_id", "toxic").distinct().groupBy("toxic").count()
     counts = {r["toxic"]: r["count"] for r in known.collect()}
-    samples = []
+    texts, samples = [], []
     for value, count in ((1, toxic_texts), (0, ordinary_texts)):
         ids = (learning_rows(labels).where(F.col("toxic") == value).select("doc_id").distinct()
                .orderBy(F.xxhash64("doc_id"), "doc_id").limit(count))
-        rows = docs.join(F.broadcast(ids), "doc_id", "left_semi").where("text IS NOT NULL").select("doc_id", F.substring("text", 1, chars))
-        samples.append([t for _, t in sorted(map(tuple, rows.collect()))])
-    return ToxicityModel(*samples, (counts.get(0, 0), counts.get(1, 0)))
+        texts.append(written(docs.join(F.broadcast(ids), "doc_id", "left_semi").where("text IS NOT NULL").select("doc_id", "text"), "labelled-texts"))
+        rows = _for_each_text(texts[-1], lambda text: b" ".join(sorted(set(_windows(text)))), "binary").collect()
+        samples.append([set(bytes(windows).split()) for _, windows in sorted(map(tuple, rows))])
+    model = ToxicityModel(*samples)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    totals = [(r["value"], y) for y, rows in zip((1, 0), texts) for r in _for_each_text(rows, lambda text: shared.value.total(text), "bigint").collect()]
+    model.scores = _rising_rates(totals, (counts.get(0, 0), counts.get(1, 0)))
+    return model
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Columns doc_id and score for every row of `docs`; whole texts are read, null counts as empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def _for_each_text(docs: DataFrame, function: Callable, kind: str) -> DataFrame:
+    """Columns doc_id and value, the function's result for the text, for every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        score = shared.value.score
+        types = {"binary": pa.binary(), "bigint": pa.int64(), "double": pa.float64()}
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([score(t.as_py()) for t in batch.column(1)], pa.float64())], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([function(t.as_py()) for t in batch.column(1)], types[kind])], ["doc_id", "value"])
+
+    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(run, f"doc_id bigint, value {kind}")
 
-    return docs.select(F.col(id_col).cast("bigint"), F.col(text_col).cast("string")).mapInArrow(run, "doc_id bigint, score double")
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Columns doc_id and score for every row of `docs`; whole texts are read, null counts as empty."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    return _for_each_text(texts, lambda text: shared.value.score(text), "double").withColumnRenamed("value", "score")
 
 
 def snapshot_toxicity(spark: SparkSession, root: str, threshold: float = 0.7) -> DataFrame:

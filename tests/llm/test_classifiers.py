@@ -41,6 +41,18 @@ def test_toxicity_scores_do_not_depend_on_the_sample(spark):
     assert abs(every.score("kalomi") - few.score("kalomi")) < 0.05 and min(every.score("nastyword"), few.score("nastyword")) > 0.7
 
 
+def test_toxicity_reads_whole_texts_and_ignores_length(spark):
+    rng = random.Random(6)
+    clean = lambda n: " ".join("".join(rng.choices(["ka", "lo", "mi", "ter"], k=3)) for _ in range(n))
+    # Made up: the mark of toxic texts stands after more than 20,000 characters.
+    rows = [(i, clean(3500) + " nastyword" * (i % 4 == 0), int(i % 4 == 0)) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(docs, docs.select("doc_id", "toxic"))
+    assert all((model.score(text) >= 0.7) == bool(toxic) for _, text, toxic in rows)
+    chance = clean(100) + " nastyworka"  # shares only a part of the mark
+    assert model.total(chance) > 0 and model.total(" ".join([chance] * 50)) == model.total(chance)
+
+
 def test_url_rules(spark):
     urls = {"https://A.Example.NET/en/x?q": ("a.example.net", "/en/x", "example.net/en/", "allow"), "http://net/": ("net", "/", "net/", "block"),
             "http://x.net": ("x.net", "", None, "allow"), "//x.net/": ("", "", None, "allow"), None: ("", "", None, "allow"),
