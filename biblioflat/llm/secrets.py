@@ -29,12 +29,11 @@ FEATURES = ["length", "digits", "capitals", "signs", "changes", "distinct", "cov
 PLACEHOLDER = "<secret>"
 
 
-def frequent_words(docs: DataFrame, texts: int = 2000, words: int = 500, id_col: str = "doc_id", text_col: str = "text") -> list[str]:
-    """The dictionary: words of four letters or more that are in most of a bounded sample of `texts` documents."""
-    ids = docs.select(F.col(id_col).alias("_id")).orderBy(F.xxhash64("_id"), "_id").limit(texts)
-    sample = docs.join(F.broadcast(ids), F.col(id_col) == F.col("_id"), "left_semi").select(F.explode(F.array_distinct(
+def frequent_words(docs: DataFrame, words: int = 500, text_col: str = "text") -> list[str]:
+    """The dictionary: words of four letters or more that are in most of the documents."""
+    every = docs.select(F.explode(F.array_distinct(
         F.split(F.lower(F.coalesce(F.col(text_col).cast("string"), F.lit(""))), r"[^a-z]+"))).alias("word"))
-    common = sample.where(F.length("word") >= 4).groupBy("word").count().orderBy(F.desc("count"), "word").limit(words)
+    common = every.where(F.length("word") >= 4).groupBy("word").count().orderBy(F.desc("count"), "word").limit(words)
     return [r["word"] for r in common.collect()]
 
 
@@ -103,7 +102,7 @@ def find_secrets(docs: DataFrame, threshold: float = 0.5, labelled: DataFrame |
     (the columns of `candidates` and `label`); without it, findings whose format leaves no doubt are the labels. Null texts
     count as empty, repeated rows give repeated findings, and an empty table gives an empty result.
     """
-    found = written(candidates(docs, frequent_words(docs, id_col=id_col, text_col=text_col), id_col, text_col, path_col), "secret-candidates")
+    found = written(candidates(docs, frequent_words(docs, text_col=text_col), id_col, text_col, path_col), "secret-candidates")
     return sift(found, label_by_format(found) if labelled is None else labelled).where(F.col("score") >= threshold)
 
 

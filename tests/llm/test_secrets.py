@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from biblioflat.llm.secrets import PLACEHOLDER, candidates, find_secrets, label_by_format, redact, sift
+from biblioflat.llm.secrets import PLACEHOLDER, candidates, find_secrets, frequent_words, label_by_format, redact, sift
 from biblioflat.llm.tables import written
 
 
@@ -57,5 +57,11 @@ def test_copies_do_not_crowd_out_the_rare_label(spark):
     assert {r.doc_id: r["secret"] for r in scores} == planted
 
 
+def test_dictionary_counts_all_documents(spark):
+    order = spark.range(5000).orderBy(F.xxhash64("id"), "id").collect()
+    rows = [(r.id, "early" if i < 2000 else "later") for i, r in enumerate(order)]
+    assert frequent_words(spark.createDataFrame(rows, "doc_id long, text string"), words=1) == ["later"]
+
+
 def test_empty_table(spark):
     assert find_secrets(spark.createDataFrame([], "doc_id long, text string")).collect() == []
