@@ -26,8 +26,8 @@ from biblioflat.llm.tables import read_table
 
 #: The sign that stands for a space in pieces.
 SPACE = "▁"
-#: Words, and stretches of words, that a Python worker remembers (about 100 MB each at most), and the longest ones.
-REMEMBERED = 400_000
+#: Words, and stretches of words, that a Python worker remembers (about 50 MB each at most), and the longest ones.
+REMEMBERED = 200_000
 REMEMBERED_LENGTH = 40
 BATCH_ROWS = 500
 
@@ -134,42 +134,30 @@ def piece_encoder(path: str) -> PieceEncoder:
 
 
 def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The piece ids of every document: the id column and `ids` array<int>, one row for each row of `docs`.
+    """The piece ids of every document, and the text that the library decodes from them.
 
-    Null and empty texts have no ids. Repeated rows and null ids stay as they are, other columns are left out,
-    and an empty table gives an empty one.
+    Columns: the id column, `ids` array<int> and `decoded`, one row for each row of `docs`. Null and empty texts have
+    no ids and decode to an empty text. Repeated rows and null ids stay as they are, other columns are left out, and
+    an empty table gives an empty one.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = piece_encoder(model_path)
         for whole in batches:
             for start in range(0, whole.num_rows, BATCH_ROWS):
                 batch = whole.slice(start, BATCH_ROWS)
-                ids = pa.array(known.encode_batch(batch.column(1).to_pylist()), pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([batch.column(0), ids], names=[id_col, "ids"])
+                ids = list(known.encode_batch(batch.column(1).to_pylist()))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(map(known.decode, ids), pa.string())],
+                    names=[id_col, "ids", "decoded"])
 
-    rows = docs.select(id_col, text_col)
-    return rows.mapInArrow(encode, T.StructType([docs.schema[id_col], T.StructField("ids", T.ArrayType(T.IntegerType()))]))
-
-
-def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
-    """`encoded` with a last column `decoded`: the text of its column `ids`, as the library decodes it.
-
-    No ids, or null, give an empty text. Rows and columns stay as they are; an earlier column `decoded` is replaced.
-    """
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = piece_encoder(model_path)
-        for batch in batches:
-            texts = [known.decode(ids or []) for ids in batch.column("ids").to_pylist()]
-            yield batch.append_column("decoded", pa.array(texts, pa.string()))
-
-    rows = encoded.drop("decoded")
-    return rows.mapInArrow(decode, T.StructType([*rows.schema.fields, T.StructField("decoded", T.StringType())]))
+    kinds = [docs.schema[id_col], T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())]
+    return docs.select(id_col, text_col).mapInArrow(encode, T.StructType(kinds))
 
 
 def snapshot_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Encodes all documents of a snapshot folder and decodes them again: digests of the ids and of the texts."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    found = decode_pieces(encode_pieces(read_table(spark, root, "documents"), path), path)
+    found = encode_pieces(read_table(spark, root, "documents"), path)
     return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
