@@ -26,8 +26,8 @@ from biblioflat.llm.tables import read_table
 
 #: The sign that stands for a space in pieces.
 SPACE = "▁"
-#: Words, and stretches of words, that a Python worker remembers (about 50 MB each at most), and the longest ones.
-REMEMBERED = 200_000
+#: Words, and stretches of words, that a Python worker remembers (about 120 MB each at most), and the longest ones.
+REMEMBERED = 500_000
 REMEMBERED_LENGTH = 40
 BATCH_ROWS = 500
 
@@ -57,8 +57,14 @@ class PieceEncoder:
 
     def _word(self, word: str) -> tuple[int, ...]:
         """The ids of a word of normalised text, from those of its stretches."""
-        ends = [i for i in range(1, len(word)) if word[i - 1:i + 1] not in self.side_by_side] + [len(word)]
-        return tuple(chain.from_iterable(self._stretch(word[i:j]) for i, j in zip([0, *ends], ends)))
+        if word[1:].isalpha():  # letters rarely need a cut
+            return self._stretch(word)
+        known = self.side_by_side
+        ends = [i for i in range(1, len(word)) if word[i - 1:i + 1] not in known]
+        if not ends:
+            return self._stretch(word)
+        ends.append(len(word))
+        return tuple(chain.from_iterable([self._stretch(word[i:j]) for i, j in zip([0, *ends], ends)]))
 
     def _stretch(self, text: str) -> tuple[int, ...]:
         ids = self.joined.get(text)
@@ -90,24 +96,31 @@ class PieceEncoder:
             before = left[i]
             if before >= 0 and (longer := parts[before] + pair) in costs:
                 heappush(agenda, (costs[longer], before, longer))
-        return tuple(chain.from_iterable(map(self._spelled, filter(None, parts))))
+        try:
+            return tuple([self.ids[piece] for piece in parts if piece])
+        except KeyError:
+            return tuple(chain.from_iterable([self._spelled(piece) for piece in parts if piece]))
 
-    def _spelled(self, piece: str) -> tuple[int, ...]:
+    def _spelled(self, piece: str) -> list[int]:
         """A piece's id; what the vocabulary lacks is spelled in bytes, if the model has them."""
         if piece in self.ids:
-            return (self.ids[piece],)
-        return tuple(self.bytes[b] for b in piece.encode()) if self.bytes else (self.unknown,)
+            return [self.ids[piece]]
+        return [self.bytes[b] for b in piece.encode()] if self.bytes else [self.unknown]
 
-    def encode_batch(self, texts: Iterable[str | None]) -> Iterator[list[int]]:
+    def encode_batch(self, texts: Iterable[str | None]) -> list[list[int]]:
         """The ids of each text; null counts as empty."""
         cut = [self.words(self.library.normalize(text)) if text else [] for text in texts]
         if len(self.known) > REMEMBERED:
             self.known = {}
-        found = {word: self._word(word) for word in set(chain.from_iterable(cut)) - self.known.keys()}
+        known = self.known
+        found = {word: self._word(word) for word in set(chain.from_iterable(cut)) - known.keys()}
         self._check(found)
-        self.known |= {word: ids for word, ids in found.items() if len(word) <= REMEMBERED_LENGTH}
-        for words in cut:
-            yield list(chain.from_iterable([found.get(word) or self.known[word] for word in words]))
+        known |= found
+        ids = [list(chain.from_iterable(map(known.__getitem__, words))) for words in cut]
+        for word in found:
+            if len(word) > REMEMBERED_LENGTH:
+                del known[word]
+        return ids
 
     def _check(self, found: dict[str, tuple[int, ...]]) -> None:
         """Compares with the library, which puts the first space mark before a text by itself."""
@@ -145,7 +158,7 @@ def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
         for whole in batches:
             for start in range(0, whole.num_rows, BATCH_ROWS):
                 batch = whole.slice(start, BATCH_ROWS)
-                ids = list(known.encode_batch(batch.column(1).to_pylist()))
+                ids = known.encode_batch(batch.column(1).to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(map(known.decode, ids), pa.string())],
                     names=[id_col, "ids", "decoded"])

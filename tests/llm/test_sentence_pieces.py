@@ -26,7 +26,7 @@ def library():
 @given(st.lists(st.text(st.characters(exclude_categories=["Cs"])), max_size=4))
 def test_any_text_equals_the_library(texts):
     found = piece_encoder(MODEL)
-    assert list(found.encode_batch(texts)) == found.library.encode(texts)
+    assert found.encode_batch(texts) == found.library.encode(texts)
 
 
 def test_documents_equal_the_library(spark, library):
@@ -42,7 +42,7 @@ def test_memory_is_bounded_without_changing_ids(monkeypatch, library):
     monkeypatch.setattr("biblioflat.llm.sentence_pieces.REMEMBERED", 3)
     found = piece_encoder(MODEL)
     texts = [f"word{i} other{i % 7}, again" for i in range(50)]
-    assert [next(found.encode_batch([t])) for t in texts] == library.encode(texts)
+    assert [found.encode_batch([t])[0] for t in texts] == library.encode(texts)
     assert len(found.joined) <= 3 or len(found.known) <= 6
 
 
@@ -50,4 +50,4 @@ def test_a_difference_from_the_library_fails(monkeypatch):
     found = piece_encoder(MODEL)
     monkeypatch.setattr(found, "_word", lambda word: (5,))
     with pytest.raises(ValueError, match="the library encodes"):
-        list(found.encode_batch(["unseenwordforthistest"]))
+        found.encode_batch(["unseenwordforthistest"])
