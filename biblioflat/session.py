@@ -73,3 +73,33 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = work_location(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class BucketedTables:
+    """Tables stored in buckets of a key, for loops that join them on it again and again without a shuffle.
+
+    The files lie under the shared checkpoint location. Leaving the `with` block drops the tables' names from the
+    catalogue; their files stay and can be read with `files`.
+    """
+
+    def __init__(self, spark: SparkSession, key: str):
+        self.spark, self.key, self.names = spark, key, []
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def __enter__(self) -> BucketedTables:
+        return self
+
+    def __exit__(self, *_) -> None:
+        for name in self.names:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+    def store(self, df: DataFrame, label: str) -> DataFrame:
+        """`df` written once and read back by bucket."""
+        self.path = work_location(self.spark, label)
+        self.names.append(f"{label}_{uuid.uuid4().hex}".replace("-", "_"))
+        df.write.bucketBy(self.buckets, self.key).sortBy(self.key).option("path", self.path).saveAsTable(self.names[-1])
+        return self.spark.table(self.names[-1])
+
+    def files(self) -> DataFrame:
+        """The last stored table, read from its files."""
+        return self.spark.read.parquet(self.path)
