@@ -7,14 +7,16 @@ min/max statistics are written for every column and a Bloom filter for the first
 key, so filters and joins on the key skip most of the data.
 
 A rewrite is written to a staging folder and published only once complete; the
-table it replaces is moved aside (kept, never deleted) so a failure at any point
-leaves a readable table.
+table it replaces is moved aside (kept, never deleted). A run that stops between these two
+moves leaves a complete table in staging, which the next run puts in place first.
 """
 
 from __future__ import annotations
 
 import math
 import uuid
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,9 +24,9 @@ from pyspark.sql import functions as F
 from biblioflat import catalog
 from biblioflat.plans.flat_tables import TABLE_ROWS_SQL
 from biblioflat.plans.flatten import write_entity
-from biblioflat.session import work_location
+from biblioflat.session import stored, work_location
 from biblioflat.sources.records import read_records
-from biblioflat.sources.tables_io import path_exists, publish, table_path, write_counted
+from biblioflat.sources.tables_io import finish_publishing, path_exists, publish, table_path, write_counted
 
 # Row groups per output file: files of about ten row groups keep file counts low
 # at scale while letting a task's output stay bounded.
@@ -32,6 +34,9 @@ ROW_GROUPS_PER_FILE = 10
 
 LAYOUT_SUMMARY = "table_name string, sort_keys string, row_group_rows int, n_rows bigint"
 
+# Hidden from table readers by its first letter.
+COVERED_FILES = "_files"
+
 AUTHOR_SORTED_TABLE = "works_authorships_by_author"
 
 
@@ -39,24 +44,43 @@ def sort_order(keys: tuple[str, ...] | list[str]):
     return [F.col(k).asc_nulls_last() for k in keys]
 
 
+def _overfull(df: DataFrame, keys: list[str], most: int) -> DataFrame:
+    """The key values that more than `most` rows share, under the names _k0, _k1, ..."""
+    named = [F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]
+    return stored(df.groupBy(*named).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > most).drop("_n"), "overfull-keys")
+
+
 def clustered(df: DataFrame, keys: list[str], row_group_rows: int, n_rows: int) -> DataFrame:
     """Range-partition on the keys and sort each partition: disjoint ascending key ranges.
 
-    Rows with equal keys are ordered by their remaining columns, so a rewrite of the
-    same rows always produces the same order, and rows of one hot key value can
-    still be spread over several range partitions.
+    Rows with equal keys stay in one file, ordered by their remaining columns, so a rewrite of
+    the same rows always produces the same order. Only a key with more rows than a file takes is
+    spread over several files, by those remaining columns.
     """
-    parts = max(1, math.ceil(n_rows / (row_group_rows * ROW_GROUPS_PER_FILE)))
-    order = sort_order(list(keys) + [c for c in df.columns if c not in keys])
-    return df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    most = row_group_rows * ROW_GROUPS_PER_FILE
+    parts = max(1, math.ceil(n_rows / most))
+    rest = [c for c in df.columns if c not in keys]
+    order = sort_order(list(keys) + rest)
+    if parts == 1:
+        return df.repartition(1).sortWithinPartitions(*order)
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)])
+    marked = df.join(_overfull(df, keys, most).withColumn("_overfull", F.lit(True)), same, "left")
+    ranges = sort_order(keys) + [F.when(F.col("_overfull"), F.col(c)).asc_nulls_last() for c in rest]
+    return marked.repartitionByRange(parts, *ranges).select(*df.columns).sortWithinPartitions(*order)
 
 
 def rewrite_sorted(spark: SparkSession, df: DataFrame, target: str, keys: list[str],
-                   row_group_rows: int, previous_dir: str) -> int:
-    """Write `df` clustered on `keys` to a staging folder, then publish it at `target`."""
+                   row_group_rows: int, previous_dir: str, files: DataFrame | None = None) -> int:
+    """Write `df` clustered on `keys` to a staging folder, then publish it at `target`.
+
+    `files`, the snapshot files that the rows come from, are stored inside the table's folder, so
+    that both are published in the same move.
+    """
     n_rows = df.count()
     staged = f"{target.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    written = write_counted(clustered(df, keys, row_group_rows, n_rows), staged,
+    if files is not None:
+        files.write.parquet(f"{staged}/{COVERED_FILES}")
+    written = write_counted(clustered(df, keys, row_group_rows, n_rows), staged, mode="append",
                             row_group_rows=row_group_rows, bloom_column=keys[0])
     publish(spark, staged, target, previous_dir)
     return written
@@ -78,6 +102,7 @@ def apply_layout_plan(spark: SparkSession, src: str, dst: str | None = None,
     rows = []
     for s in specs:
         source = table_path(src, s.name)
+        finish_publishing(spark, source)
         if not path_exists(spark, source):
             continue
         rg = row_group_rows or s.row_group_rows

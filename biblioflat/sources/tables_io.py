@@ -87,12 +87,26 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
+def finish_publishing(spark: SparkSession, target: str) -> None:
+    """Complete a publication that stopped between its two moves, so that a table stands at `target` again.
+
+    Then the earlier version has been moved aside, and the new one lies complete in its staging folder.
+    """
+    if path_exists(spark, target):
+        return
+    fs, pattern = _fs(spark, f"{target.rstrip('/')}.staging-*")
+    written = sorted((st.getModificationTime(), st.getPath().toString()) for st in fs.globStatus(pattern) or [])
+    complete = [path for _, path in written if path_exists(spark, f"{path}/_SUCCESS")]
+    if complete:
+        rename(spark, complete[-1], target)
+
+
 def publish(spark: SparkSession, staged: str, target: str, previous_dir: str) -> str | None:
     """Move a fully written staged table into place.
 
     An existing table at `target` is first moved aside into `previous_dir` and kept
-    there; if the second rename fails, it is moved back, so a reader always finds
-    either the old or the new table. Returns where the previous version went, if any.
+    there; if the second rename fails, it is moved back. After a crash between the two,
+    `finish_publishing` completes the step. Returns where the previous version went, if any.
     On object stores, a directory rename is not atomic; there the swap is two
     separate copies and should be run with no concurrent readers.
     """
