@@ -46,7 +46,8 @@ class PieceEncoder:
             raise ValueError(f"{path} has user-defined or unused pieces, which aren't supported")
         self.library = SentencePieceProcessor(model_file=path)
         self.ids = {p.piece: i for i, p in enumerate(model.pieces) if p.type == kind.NORMAL}
-        self.costs = {p.piece: -p.score for p in model.pieces if p.type == kind.NORMAL}
+        order = {score: i for i, score in enumerate(sorted({-p.score for p in model.pieces if p.type == kind.NORMAL}))}
+        self.turns = {p.piece: order[-p.score] for p in model.pieces if p.type == kind.NORMAL}
         self.bytes = {int(p.piece[1:-1], 16): i for i, p in enumerate(model.pieces) if p.type == kind.BYTE}
         self.unknown = next(i for i, p in enumerate(model.pieces) if p.type == kind.UNKNOWN)
         self.side_by_side = {a + b for piece in self.ids for a, b in zip(piece, piece[1:])}
@@ -78,24 +79,25 @@ class PieceEncoder:
 
     def _join(self, text: str) -> tuple[int, ...]:
         """The ids of one stretch, by joining its characters."""
-        costs, parts, end = self.costs, list(text), len(text)
+        turn_of, parts, end = self.turns.get, list(text), len(text)
         right, left = list(range(1, end + 1)), list(range(-1, end - 1))
-        agenda = [(costs[pair], i, pair) for i in range(end - 1) if (pair := text[i:i + 2]) in costs]
+        # An entry is one number, the turn of the joined piece by its score and the place of its left part.
+        agenda = [turn * end + i for i in range(end - 1) if (turn := turn_of(text[i:i + 2])) is not None]
         heapify(agenda)
         while agenda:
-            _, i, pair = heappop(agenda)
+            turn, i = divmod(heappop(agenda), end)
             j = right[i]
-            if j == end or not parts[i] or len(parts[i]) + len(parts[j]) != len(pair):
+            if j == end or not parts[i] or turn_of(pair := parts[i] + parts[j]) != turn:
                 continue  # one of the two has been joined with another neighbour since
             parts[i], parts[j] = pair, ""
             after = right[i] = right[j]
             if after < end:
                 left[after] = i
-                if (longer := pair + parts[after]) in costs:
-                    heappush(agenda, (costs[longer], i, longer))
+                if (turn := turn_of(pair + parts[after])) is not None:
+                    heappush(agenda, turn * end + i)
             before = left[i]
-            if before >= 0 and (longer := parts[before] + pair) in costs:
-                heappush(agenda, (costs[longer], before, longer))
+            if before >= 0 and (turn := turn_of(parts[before] + pair)) is not None:
+                heappush(agenda, turn * end + before)
         try:
             return tuple([self.ids[piece] for piece in parts if piece])
         except KeyError:
