@@ -7,18 +7,24 @@ so they run equally on freshly derived tables or on written, clustered ones; the
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biblioflat.functions.fields import ID_PREFIX
-from biblioflat.operators.ranking import ordered_positions, top_k
+from biblioflat.operators.pairs import numbered_in_order, pairs_within
+from biblioflat.operators.ranking import ordered_positions, positions_within, top_k
 from biblioflat.operators.records import first_seen_lines, require_id
 from biblioflat.plans import flat_tables
 from biblioflat.plans.flat_tables import flat_table
 from biblioflat.session import stored
 from biblioflat.sources.records import read_records
+from biblioflat.sources.tables_io import read_table
 
 DEFAULT_AUTHOR = ID_PREFIX + "A1"
+DEFAULT_INSTITUTION = ID_PREFIX + "I1"
+
 
 def _rank_order() -> list:
     """Ranking order: most shared papers first, then collaborator name."""
@@ -62,6 +68,24 @@ def collaborator_counts(authorships: DataFrame, authors: DataFrame, works: DataF
     return pairs.groupBy("collaborator").agg(F.count("title").alias("n_papers"))
 
 
+def collaborator_counts_of_many(authorships: DataFrame, authors: DataFrame, works: DataFrame, targets: DataFrame) -> DataFrame:
+    """`collaborator_counts` of every author id in `targets` (one column) at once, with the id as `target`."""
+    targets = stored(targets.select(F.col(targets.columns[0]).alias("target")).where("target IS NOT NULL").distinct(), "targets")
+    listed = authorships.select("work_id", "author_id")
+    own = listed.join(targets, F.col("author_id") == F.col("target")).select("work_id", "target").distinct()
+    own = stored(own, "works-of-targets")
+    on_works = stored(listed.join(own.select("work_id").distinct(), "work_id", "left_semi").distinct(), "co-authors")
+    names = (authors.select(F.col("id").alias("author_id"), "display_name")
+             .join(on_works.select("author_id").distinct(), "author_id", "left_semi").distinct())
+    titles = (works.select(F.col("id").alias("work_id"), "title")
+              .join(own.select("work_id").distinct(), "work_id", "left_semi").distinct())
+    # Names and titles join each work's rows once, not once for each target.
+    named = on_works.join(names, "author_id").select("work_id", "author_id", F.col("display_name").alias("collaborator"))
+    pairs = (pairs_within(own.join(titles, "work_id"), named, "work_id").where("author_id <> target")
+             .select("target", "collaborator", "title").distinct())
+    return pairs.groupBy("target", "collaborator").agg(F.count("title").alias("n_papers"))
+
+
 def rank_collaborators(counts: DataFrame) -> DataFrame:
     ranked = ordered_positions(counts, _rank_order(), "rank")
     return ranked.select("collaborator", "n_papers", F.col("rank").cast("int").alias("rank"))
@@ -91,9 +115,8 @@ def nested_collaborator_counts(work_records: DataFrame, author_id: str) -> DataF
 def author_pairs(authorships: DataFrame) -> DataFrame:
     """Unordered pairs of distinct authors sharing works, with the shared-work count.
 
-    Pairs are formed per work from its distinct authors by an equi-join on work_id, and
-    the per-pair count is partially aggregated. One task makes all pairs of a work,
-    unless its authors alone make a partition that adaptive skew handling splits.
+    Authors are numbered in the order of their ids, so that pairs hold two numbers until they
+    are counted. Works with many authors are cut into blocks, and no task makes all their pairs.
     """
     return _pairs(authorships.select("work_id", F.col("author_id").alias("m")), "author_a", "author_b")
 
@@ -106,11 +129,11 @@ def institution_pairs(authorships: DataFrame) -> DataFrame:
 
 
 def _pairs(members: DataFrame, a: str, b: str) -> DataFrame:
-    m = members.where(F.col("m").isNotNull()).distinct()
-    left = m.select("work_id", F.col("m").alias(a))
-    right = m.select("work_id", F.col("m").alias(b))
-    return (left.join(right, "work_id").where(F.col(a) < F.col(b))
-            .groupBy(a, b).agg(F.count(F.lit(1)).alias("n_works")))
+    m, numbers = numbered_in_order(members.distinct(), "m")
+    pairs = pairs_within(m.withColumnRenamed("no", "_a"), m.withColumnRenamed("no", "_b"), "work_id")
+    counts = pairs.where("_a < _b").groupBy("_a", "_b").agg(F.count(F.lit(1)).alias("n_works"))
+    return (counts.join(numbers.select(F.col("no").alias("_a"), F.col("m").alias(a)), "_a")
+            .join(numbers.select(F.col("no").alias("_b"), F.col("m").alias(b)), "_b").select(a, b, "n_works"))
 
 
 def affiliations(authorships: DataFrame, works: DataFrame) -> DataFrame:
@@ -137,6 +160,26 @@ def collaborators(spark: SparkSession, root: str, target: str = DEFAULT_AUTHOR)
     return rank_collaborators(counts)
 
 
+def collaborators_of_many(spark: SparkSession, root: str | None = None, targets: Iterable[str] | DataFrame | None = None,
+                          tables: str | None = None) -> DataFrame:
+    """The ranking of `collaborators` for every target, with the target's id in front.
+
+    Targets are author ids, by default those whose last known institution is I1. The tables come from the snapshot
+    under `root`, or from the folder `tables` of written flat tables.
+    """
+    def table(name: str) -> DataFrame:
+        return read_table(spark, tables, name) if tables else flat_table(spark, root, name)
+
+    authors = table("authors")
+    if targets is None:
+        targets = authors.where(F.col("last_known_institution") == DEFAULT_INSTITUTION).select("id")
+    elif not isinstance(targets, DataFrame):
+        targets = spark.createDataFrame([(t,) for t in targets], "target string")
+    counts = collaborator_counts_of_many(table("works_authorships"), authors, table("works"), targets)
+    ranked = positions_within(counts, ["target"], _rank_order(), "rank")
+    return ranked.select("target", "collaborator", "n_papers", F.col("rank").cast("int").alias("rank"))
+
+
 def top_collaborators(spark: SparkSession, root: str, target: str = DEFAULT_AUTHOR,
                       k: int = 200) -> DataFrame:
     """The first k rows of the collaborator ranking."""
