@@ -1,26 +1,27 @@
 """Flatten jobs: turn entity record lines into the 33 typed flat tables and write them.
 
-For each entity the record lines are read once with a fixed schema. Works and
-authors keep every usable line; the five deduplicated entities first reduce their
-lines to the first-seen record per id, materialise that once, and build every
-child table from it. Each table is then one write job whose scan reads only the
-record columns that table needs.
+Works and authors keep every usable line; the five deduplicated entities first
+reduce their lines to the first-seen record per id, which is stored once. Each table
+is then one write job, whose scan reads only the record columns that the table needs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from biblioflat import catalog
 from biblioflat.operators import tables
 from biblioflat.plans.flat_tables import table_summary_sql
-from biblioflat.session import checkpoint_dir, work_location
+from biblioflat.session import stored, work_location
 from biblioflat.sources.records import first_files, read_records
-from biblioflat.sources.snapshot_json import entity_files, read_snapshot_json
+from biblioflat.sources.snapshot_json import entity_files, parse_lines, read_snapshot_json
 from biblioflat.sources.tables_io import write_table
 
+MIRROR_LINES = "mirror_lines"
 SUMMARY_SCHEMA = "table_name string, entity string, n_rows bigint"
 
 # Independent table writes run as concurrent Spark jobs; each is small next to a
@@ -29,30 +30,27 @@ _PARALLEL_WRITES = 4
 
 
 def parent_rows(records: DataFrame, entity: str) -> DataFrame:
-    """Usable parent rows of an entity, materialised once when deduplicated."""
+    """Usable parent rows of an entity, stored once when deduplicated."""
     rows = tables.entity_rows(records, entity)
-    if entity in catalog.DEDUPLICATED:
-        checkpoint_dir(records.sparkSession)
-        rows = rows.checkpoint(eager=True)
-    return rows
+    return stored(rows, f"first-seen-{entity}") if entity in catalog.DEDUPLICATED else rows
 
 
 def write_entity(records: DataFrame, entity: str, out: str,
-                 only: list[str] | None = None) -> list[tuple[str, str, int]]:
-    """Build and write the flat tables of one entity; returns (table, entity, rows)."""
+                 only: list[str] | None = None) -> list[tuple[str, str, int, int]]:
+    """Build and write the flat tables of one entity; returns (table, entity, rows, non-null cells)."""
     parents = parent_rows(records, entity)
     specs = [s for s in catalog.tables_of(entity) if only is None or s.name in only]
 
-    def one(spec: catalog.TableSpec) -> tuple[str, str, int]:
-        n = write_table(tables.build(parents, spec.name), out, spec.name)
-        return spec.name, entity, n
+    def one(spec: catalog.TableSpec) -> tuple[str, str, int, int]:
+        return spec.name, entity, *write_table(tables.build(parents, spec.name), out, spec.name)
 
     with ThreadPoolExecutor(max_workers=_PARALLEL_WRITES) as pool:
         return list(pool.map(one, specs))
 
 
-def summary(spark: SparkSession, rows: list[tuple[str, str, int]]) -> DataFrame:
-    return spark.createDataFrame(rows, SUMMARY_SCHEMA)
+def summary(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """One row per table from tuples that begin with its name, entity and rows."""
+    return spark.createDataFrame([row[:3] for row in rows], SUMMARY_SCHEMA)
 
 
 def flatten_entities(spark: SparkSession, root: str, entities: list[str], out: str | None = None,
@@ -118,34 +116,36 @@ def flatten_topics(spark: SparkSession, root: str, out: str | None = None) -> Da
     return flatten_entities(spark, root, ["topics"], out, label="flatten_topics")
 
 
-def stage_mirror(spark: SparkSession, mirror: str, entity: str, staging: str,
-                 n_files: int = 0) -> DataFrame:
-    """Parse one entity's JSON Lines files once into typed record Parquet under `staging`.
+def convert_records(records_of: Callable[[str], DataFrame], spark: SparkSession, out: str) -> DataFrame:
+    """Write the 33 tables from each entity's parsed records; returns their rows and non-null cells.
 
-    Every flat table of the entity is then built from the staged records, so the
-    text is decompressed and parsed a single time however many tables it feeds.
+    The records are stored first, so that text is parsed once however many tables it feeds.
     """
-    files = entity_files(spark, mirror, entity)
-    if n_files > 0:
-        files = files[:n_files]
-    path = f"{staging.rstrip('/')}/{catalog.RECORD_TABLES[entity]}.parquet"
-    read_snapshot_json(spark, mirror, entity, files).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    rows: list[tuple] = []
+    for entity in catalog.ENTITIES:
+        rows.extend(write_entity(stored(records_of(entity), f"parsed-{entity}"), entity, out))
+    return spark.createDataFrame(rows, SUMMARY_SCHEMA + ", n_values bigint")
 
 
-def flatten_mirror(spark: SparkSession, mirror: str, out: str | None = None,
-                   entities: list[str] | None = None, n_files: int = 0) -> DataFrame:
-    """Whole conversion from the raw mirror (data/<entity>/<partition>/*.gz JSON Lines).
+def convert_mirror(spark: SparkSession, mirror: str, out: str, n_files: int = 0) -> DataFrame:
+    """Whole conversion of a mirror folder (data/<entity>/<partition>/*.gz, JSON Lines) into the 33 tables in `out`.
 
-    n_files > 0 converts only the first n files of each entity in path order.
+    n_files > 0 converts only the first n files of each entity in path order. An entity without files gives empty tables.
     """
-    out = out or work_location(spark, "flatten_mirror")
-    staging = work_location(spark, "staged_records")
-    rows: list[tuple[str, str, int]] = []
-    for entity in entities or list(catalog.ENTITIES):
-        records = stage_mirror(spark, mirror, entity, staging, n_files)
-        rows.extend(write_entity(records, entity, out))
-    return summary(spark, rows)
+    def records_of(entity: str) -> DataFrame:
+        return read_snapshot_json(spark, mirror, entity, entity_files(spark, mirror, entity)[:n_files or None])
+
+    return convert_records(records_of, spark, out)
+
+
+def flatten_mirror(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The same conversion from `mirror_lines`, a table of the mirror's lines with their source_file and line_no."""
+    lines = spark.read.parquet(f"{root.rstrip('/')}/{MIRROR_LINES}.parquet")
+
+    def records_of(entity: str) -> DataFrame:
+        return parse_lines(lines.where(F.col("source_file").startswith(f"data/{entity}/")), entity)
+
+    return convert_records(records_of, spark, out or work_location(spark, "flatten_mirror"))
 
 
 # ---- the conversion summaries stated in DuckDB SQL ------------------------------------

@@ -1,9 +1,10 @@
 """Reader of the raw snapshot: gzipped JSON Lines files under data/<entity>/<partition>/.
 
-The reader turns each non-blank line into one row of the entity's record layout
-(the same columns as the `*_records` tables, see `RECORD_SCHEMAS`), with the file's
-path relative to the mirror root as `source_file` and the 1-based physical line
-number as `line_no`. Malformed JSON fails the job.
+The reader turns each line into one row of the entity's record layout (the same
+columns as the `*_records` tables, see `RECORD_SCHEMAS`), with the file's path
+relative to the mirror root as `source_file` and the 1-based physical line number as
+`line_no`. A line of only white space gives nothing. Any other line must be a single
+JSON object with nothing after it, or the job fails.
 
 Line numbers are derived without moving lines between tasks: every row gets a
 monotonically increasing position inside its task, and a small aggregate per file
@@ -136,6 +137,17 @@ def _to_record(field: T.StructField) -> F.Column:
     return c.cast(field.dataType).alias(field.name)
 
 
+def parse_lines(lines: DataFrame, entity: str) -> DataFrame:
+    """Record rows of one entity from its lines of text (source_file, line_no, line)."""
+    # As the only element of a list, an object can't be followed by anything else.
+    listed = F.from_json(F.concat(F.lit("["), F.col("line"), F.lit("]")), T.ArrayType(json_schema(entity)), {"mode": "FAILFAST"})
+    single = (F.size("_r") == 1) & F.get("_r", F.lit(0)).isNotNull()
+    broken = F.raise_error(F.concat_ws(" ", F.lit("not one JSON object: line"), "line_no", F.lit("of"), "source_file"))
+    parsed = (lines.where(F.col("line").rlike(r"(?U)\S")).select("source_file", "line_no", listed.alias("_r"))
+              .select("source_file", "line_no", F.when(single, F.get("_r", F.lit(0))).otherwise(broken).alias("r")))
+    return parsed.select(*[_to_record(f) for f in record_schema(entity).fields], "source_file", "line_no")
+
+
 def entity_glob(root: str, entity: str) -> str:
     return f"{root.rstrip('/')}/data/{entity}/*/*.gz"
 
@@ -173,13 +185,9 @@ def read_snapshot_json(spark: SparkSession, root: str, entity: str,
         paths = [f"{base}/{p}" for p in sorted(set(files))]
         if not paths:
             return spark.createDataFrame([], _with_line_columns(record_schema(entity)))
-    lines = numbered_lines(spark, paths).where(F.trim(F.col("value")) != "")
     relative = F.regexp_extract(F.col("file_path"), f"(data/{entity}/[^/]+/[^/]+)$", 1)
-    parsed = lines.select(
-        F.from_json("value", json_schema(entity), {"mode": "FAILFAST"}).alias("r"),
-        relative.alias("source_file"), "line_no")
-    return parsed.select(*[_to_record(f) for f in record_schema(entity).fields],
-                         "source_file", "line_no")
+    lines = numbered_lines(spark, paths).select(relative.alias("source_file"), "line_no", F.col("value").alias("line"))
+    return parse_lines(lines, entity)
 
 
 def _with_line_columns(schema: T.StructType) -> T.StructType:

@@ -9,6 +9,9 @@ still written as a typed, readable table.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import add
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -36,24 +39,37 @@ def _writer(df: DataFrame, row_group_rows: int | None = None, bloom_column: str
     return w
 
 
-def write_counted(df: DataFrame, path: str, mode: str = "errorifexists",
-                  row_group_rows: int | None = None, bloom_column: str | None = None) -> int:
-    """Write a DataFrame as Parquet and return its row count, observed during the write."""
+class Written(NamedTuple):
+    """What a write stored: its rows, and the cells among them that aren't null."""
+
+    n_rows: int
+    n_values: int
+
+
+def write_measured(df: DataFrame, path: str, mode: str = "errorifexists",
+                   row_group_rows: int | None = None, bloom_column: str | None = None) -> Written:
+    """Write a DataFrame as Parquet; its rows and values are counted on the way."""
     obs = Observation(f"rows_{uuid.uuid4().hex}")
-    _writer(df.observe(obs, F.count(F.lit(1)).alias("n")), row_group_rows, bloom_column) \
-        .mode(mode).parquet(path)
-    return int(obs.get["n"])
+    values = reduce(add, [F.col(c).isNotNull().cast("int") for c in df.columns])
+    counted = df.observe(obs, F.count(F.lit(1)).alias("n_rows"), F.sum(values).alias("n_values"))
+    _writer(counted, row_group_rows, bloom_column).mode(mode).parquet(path)
+    return Written(int(obs.get["n_rows"]), int(obs.get["n_values"] or 0))
+
+
+def write_counted(df: DataFrame, path: str, **options) -> int:
+    """Write a DataFrame as Parquet and return its row count."""
+    return write_measured(df, path, **options).n_rows
 
 
-def write_replacing(df: DataFrame, target: str, previous_dir: str, **options) -> int:
-    """Write `df` to a fresh staging folder, then publish it at `target`; returns its rows.
+def write_replacing(df: DataFrame, target: str, previous_dir: str, **options) -> Written:
+    """Write `df` to a fresh staging folder, then publish it at `target`.
 
     An earlier folder at `target` is kept under `previous_dir`, never deleted.
     """
     staged = f"{target.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    n = write_counted(df, staged, mode="errorifexists", **options)
+    written = write_measured(df, staged, mode="errorifexists", **options)
     publish(df.sparkSession, staged, target, previous_dir)
-    return n
+    return written
 
 
 def previous_location(directory: str) -> str:
@@ -61,8 +77,8 @@ def previous_location(directory: str) -> str:
     return f"{directory.rstrip('/')}/_previous/{uuid.uuid4().hex[:12]}"
 
 
-def write_table(df: DataFrame, directory: str, table: str) -> int:
-    """Write one flat table, moving an earlier table of that name aside; returns its row count."""
+def write_table(df: DataFrame, directory: str, table: str) -> Written:
+    """Write one flat table, moving an earlier table of that name aside."""
     return write_replacing(df, table_path(directory, table), previous_location(directory))
 
 

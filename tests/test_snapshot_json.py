@@ -17,7 +17,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from biblioflat import catalog
-from biblioflat.sources.snapshot_json import read_snapshot_json, record_schema
+from biblioflat.operators.tables import build_from_records
+from biblioflat.plans.flat_tables import flat_table
+from biblioflat.plans.flatten import convert_mirror, flatten_mirror
+from biblioflat.sources.records import read_records
+from biblioflat.sources.snapshot_json import parse_lines, read_snapshot_json, record_schema
+from biblioflat.sources.tables_io import read_table
 
 KV_FIELDS = {"ids", "geo", "biblio", "open_access"}
 
@@ -107,16 +112,36 @@ def test_missing_entity_gives_no_rows(spark):
     assert read_snapshot_json(spark, root, "topics").count() == 0
 
 
-def test_malformed_line_fails(spark):
+@pytest.mark.parametrize("line", ['{"id": ', '{"id": "T4"} trailing', '{"id": "T4"} {"id": "T5"}', '{"id": "T4"}, {"id": "T5"}',
+                                  "null", "5", '[{"id": "T4"}]', "] ["])
+def test_line_other_than_one_object_fails(spark, line):
     root = tempfile.mkdtemp(prefix="mirror-")
     path = os.path.join(root, "data/topics/updated_date=2024-01-01/part_000000.gz")
     os.makedirs(os.path.dirname(path))
     with gzip.open(path, "wt", encoding="utf-8") as fh:
-        fh.write('{"id": "T1"}\n{"id": \n')
+        fh.write('{"id": "T1"}\n' + line + "\n")
     with pytest.raises(Exception):
         read_snapshot_json(spark, root, "topics").collect()
 
 
+def test_lines_of_white_space_give_nothing(spark):
+    lines = spark.createDataFrame([("data/topics/x", i, text) for i, text in enumerate(["", "\t", " \r", '\t{"id": "T1"}\r'], 1)],
+                                  "source_file string, line_no long, line string")
+    assert [(r.id, r.line_no) for r in parse_lines(lines, "topics").collect()] == [("T1", 4)]
+
+
+def test_conversion_of_a_line_table_equals_that_of_its_records(spark, small_root, tmp_path):
+    summary = {r.table_name: r for r in flatten_mirror(spark, small_root, str(tmp_path)).collect()}
+    assert set(summary) == set(catalog.TABLES)
+    lines = spark.read.parquet(f"{small_root}/mirror_lines.parquet").select("source_file", "line_no")
+    for name, spec in catalog.TABLES.items():
+        records = read_records(spark, small_root, spec.entity).join(lines, ["source_file", "line_no"], "left_semi")
+        want = sorted(_canon(r.asDict()) for r in build_from_records(records, name).collect())
+        got = [r.asDict() for r in read_table(spark, str(tmp_path), name).collect()]
+        assert sorted(map(_canon, got)) == want, name
+        assert (summary[name].n_rows, summary[name].n_values) == (len(got), sum(v is not None for r in got for v in r.values()))
+
+
 def test_split_plain_files_are_numbered_in_order(spark):
     root = tempfile.mkdtemp(prefix="mirror-")
     path = os.path.join(root, "lines.txt")
@@ -133,16 +158,12 @@ def test_split_plain_files_are_numbered_in_order(spark):
     assert len(rows) == 20000
 
 
-def test_flatten_mirror_equals_flatten_of_records(spark, odd_root):
-    from biblioflat.plans.flatten import flatten_mirror
-    from biblioflat.plans.flat_tables import flat_table
-    from biblioflat.sources.tables_io import read_table
-
+def test_conversion_of_a_mirror_folder_equals_flatten_of_records(spark, odd_root):
     mirror = tempfile.mkdtemp(prefix="mirror-")
     for entity in catalog.ENTITIES:
         write_mirror(mirror, odd_root, entity, blank_every=10**9)
     out = os.path.join(tempfile.mkdtemp(prefix="flat-"), "tables")
-    summary = {r["table_name"]: r["n_rows"] for r in flatten_mirror(spark, mirror, out).collect()}
+    summary = {r["table_name"]: r["n_rows"] for r in convert_mirror(spark, mirror, out).collect()}
     assert len(summary) == 33
     for name in ("works", "works_authorships", "topics", "institutions_geo", "sources"):
         want = sorted(_canon(r.asDict()) for r in flat_table(spark, odd_root, name).collect())
