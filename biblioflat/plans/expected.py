@@ -10,7 +10,9 @@ from __future__ import annotations
 from biblioflat.plans import (
     citations,
     coauthors,
+    cocitation,
     distributions,
+    evaluation,
     flat_tables,
     flatten,
     hierarchy,
@@ -107,4 +109,7 @@ def expected_sql() -> dict[str, str]:
         "abstract_text": citations.ABSTRACT_TEXT_SQL,
         "citation_export": citations.CITATION_EXPORT_SQL,
         "collaborators_nested": coauthors.COLLABORATORS_NESTED_SQL,
+        "cocited_works": cocitation.COCITED_WORKS_SQL,
+        "institution_impact": evaluation.INSTITUTION_IMPACT_SQL,
+        "author_profiles": evaluation.AUTHOR_PROFILES_SQL,
     }

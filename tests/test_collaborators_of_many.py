@@ -1,24 +1,15 @@
-"""Queries that join members of a work into pairs."""
+"""The batch collaborator report gives every target the rows of its own ranking."""
 
 from __future__ import annotations
 
-import pytest
-
 from biblioflat.plans import coauthors
-from biblioflat.plans.cocitation import COCITED_WORKS_SQL, cocited_works
 from biblioflat.plans.flatten import write_entity
 from biblioflat.sources.records import read_records
-from tests.compare import assert_same_rows, duckdb_rows
+from tests.compare import assert_same_rows
 
 AUTHORS = [coauthors.ID_PREFIX + a for a in ("A1", "A2", "A404", "A3", "A1", "A17")]
 
 
-@pytest.mark.parametrize("folder", ["odd_root", "small_root"])
-def test_cocited_works_equal_sql(spark, request, folder):
-    root = request.getfixturevalue(folder)
-    assert_same_rows(cocited_works(spark, root), *duckdb_rows(root, COCITED_WORKS_SQL))
-
-
 def test_many_targets_equal_single_ones(spark, odd_root, tmp_path):
     want = [(a, *r) for a in set(AUTHORS) for r in coauthors.collaborators(spark, odd_root, a).collect()]
     got = coauthors.collaborators_of_many(spark, odd_root, AUTHORS)

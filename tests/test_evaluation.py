@@ -1,22 +1,11 @@
-"""Impact, profiles and the reference check against SQL and plain Python."""
+"""Profiles of one author, and the check of pointing columns against plain counts."""
 
 from __future__ import annotations
 
-import pytest
-
 from biblioflat.plans import evaluation
-from biblioflat.plans.evaluation import author_profiles, institution_impact
+from biblioflat.plans.evaluation import author_profiles
 from biblioflat.plans.flat_tables import flat_table
 from biblioflat.plans.references import POINTERS, reference_report
-from tests.compare import assert_same_rows, duckdb_rows
-
-
-@pytest.mark.parametrize("folder", ["odd_root", "small_root"])
-@pytest.mark.parametrize("query", ["institution_impact", "author_profiles"])
-def test_equals_sql(spark, request, folder, query):
-    root = request.getfixturevalue(folder)
-    cols, rows = duckdb_rows(root, getattr(evaluation, f"{query.upper()}_SQL"))
-    assert_same_rows(getattr(evaluation, query)(spark, root), cols, rows)
 
 
 def test_one_author_is_read_from_the_author_sorted_copy(spark, odd_root, tmp_path):
