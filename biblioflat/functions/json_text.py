@@ -31,11 +31,6 @@ def json_text(c: Column, ascii_only: bool = False) -> Column:
     return F.coalesce(respace(j), F.lit("null"))
 
 
-def json_text_nullable(c: Column) -> Column:
-    """JSON text of a list or struct that keeps SQL NULL for a null value."""
-    return respace(F.to_json(c, _PLAIN))
-
-
 def json_string(c: Column, ascii_only: bool = False) -> Column:
     """JSON literal of a string value: quoted and escaped, 'null' for NULL."""
     j = F.to_json(F.array(c), _ASCII if ascii_only else _PLAIN)

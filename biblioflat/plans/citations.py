@@ -114,10 +114,19 @@ def hops(edges: DataFrame, seeds: Seeds, k: int = 3, direction: str = "both") ->
     return reached
 
 
+def funder_names(funders: DataFrame) -> DataFrame:
+    """id and funders of each work in a list of (work_id, funder): its distinct names, sorted and joined by '; '."""
+    name = F.trim("funder")
+    return (funders.where(nonempty(name)).groupBy(F.col("work_id").alias("id"))
+            .agg(F.array_join(F.array_sort(F.collect_set(name)), "; ").alias("funders")))
+
+
 def export(work_records: DataFrame, source_records: DataFrame, edges: DataFrame,
-           ids: DataFrame) -> DataFrame:
+           ids: DataFrame, funders: DataFrame | None = None) -> DataFrame:
     """One row per id with the sixteen bibliographic fields of its first-seen record.
 
+    The snapshot names no funders; that field is null unless a list of (work_id, funder) is given.
+
     Only record lines and edges of the requested ids are read into the shuffle;
     list fields are built from distinct values, sorted.
     """
@@ -152,13 +161,18 @@ def export(work_records: DataFrame, source_records: DataFrame, edges: DataFrame,
     out = (wanted.join(fields, "id", "left")
            .join(citing_ids, "id", "left")
            .join(sources, "source_id", "left"))
+    if funders is None:
+        out = out.withColumn("funders", F.lit(None).cast("string"))
+    else:
+        named = funder_names(funders.join(wanted.withColumnRenamed("id", "work_id"), "work_id", "left_semi"))
+        out = out.join(named, "id", "left")
     empty = F.array().cast("array<string>")
     return out.select(
         "id", "title", "display_name",
         F.coalesce("authorships", empty).alias("authorships"),
         "abstracts", "doi", "publication_date",
         F.coalesce("cited_by", empty).alias("cited_by"),
-        "type", "pdf_url", F.lit(None).cast("string").alias("funders"), "is_oa", "language",
+        "type", "pdf_url", "funders", "is_oa", "language",
         "oa_url", "source_display_name", "source_id",
     )
 
@@ -219,11 +233,11 @@ def citation_network_hops(spark: SparkSession, root: str, seeds: Seeds = (ID_PRE
     return hops(_edges(spark, root), seeds, k, direction)
 
 
-def citation_export(spark: SparkSession, root: str, seeds: Seeds = DEFAULT_SEEDS) -> DataFrame:
+def citation_export(spark: SparkSession, root: str, seeds: Seeds = DEFAULT_SEEDS, funders: DataFrame | None = None) -> DataFrame:
     """Bibliographic export of a seed set's one-hop citation neighbourhood."""
     edges = _edges(spark, root)
     return export(read_records(spark, root, "works"), read_records(spark, root, "sources"),
-                  edges, neighbourhood(edges, seeds, "both"))
+                  edges, neighbourhood(edges, seeds, "both"), funders)
 
 
 def abstract_text(spark: SparkSession, root: str) -> DataFrame:

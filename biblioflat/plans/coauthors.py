@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from biblioflat.functions.fields import ID_PREFIX
+from biblioflat.functions.fields import ID_PREFIX, entity_url
 from biblioflat.operators.pairs import numbered_in_order, pairs_within
 from biblioflat.operators.ranking import ordered_positions, positions_within, top_k
 from biblioflat.operators.records import first_seen_lines, require_id
@@ -91,7 +91,7 @@ def rank_collaborators(counts: DataFrame) -> DataFrame:
     return ranked.select("collaborator", "n_papers", F.col("rank").cast("int").alias("rank"))
 
 
-def nested_collaborator_counts(work_records: DataFrame, author_id: str) -> DataFrame:
+def nested_collaborator_counts(work_records: DataFrame, author_id: str | Column) -> DataFrame:
     """Authorship entries per display name on the first-seen records of the author's works.
 
     Only ids having some record line that names the author are considered, so the
@@ -192,7 +192,7 @@ def top_collaborators(spark: SparkSession, root: str, target: str = DEFAULT_AUTH
 
 def collaborators_nested(spark: SparkSession, root: str, target: str = "A1") -> DataFrame:
     """The co-author question on nested work records: authorship entries per written name."""
-    counts = nested_collaborator_counts(read_records(spark, root, "works"), ID_PREFIX + target)
+    counts = nested_collaborator_counts(read_records(spark, root, "works"), entity_url(target))
     return rank_collaborators(counts)
 
 

@@ -15,7 +15,9 @@ from biblioflat.plans import (
     evaluation,
     flat_tables,
     flatten,
+    funding,
     hierarchy,
+    journals,
     layout,
     lookups,
     snapshot_checks,
@@ -112,4 +114,6 @@ def expected_sql() -> dict[str, str]:
         "cocited_works": cocitation.COCITED_WORKS_SQL,
         "institution_impact": evaluation.INSTITUTION_IMPACT_SQL,
         "author_profiles": evaluation.AUTHOR_PROFILES_SQL,
+        "funder_outputs": funding.FUNDER_OUTPUTS_SQL,
+        "journal_impact_factor": journals.JOURNAL_IMPACT_FACTOR_SQL,
     }

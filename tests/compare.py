@@ -7,7 +7,7 @@ import math
 import duckdb
 
 RECORD_TABLES = ("work_records", "author_records", "concept_records", "institution_records",
-                 "publisher_records", "source_records", "topic_records", "snapshot_files")
+                 "publisher_records", "source_records", "topic_records", "snapshot_files", "work_funders")
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
