@@ -1,9 +1,9 @@
 """Packing of documents into training sequences, with related documents side by side.
 
-Documents are encoded once. A seed document opens a sequence, and its best unused neighbours by BM25 fill the rest.
-Each seed is compared with every unused document of the corpus. A document that doesn't fit is cut, goes on in the
-next sequence and is its seed. Many sequences are filled at the same time: Spark compares their seeds with all
-documents in one pass, and the driver, which knows only numbers and lengths of documents, deals the neighbours out.
+Documents are encoded once and sorted over the cluster by the rarest tokens that they share with others, so that related
+documents lie together, wherever they came from. Each stretch of so many tokens is a shard with a BM25 inverted index over
+token ids. A seed document opens a sequence; its best unused neighbours fill the rest, and a document that doesn't fit is
+cut and goes on in the next sequence. All weights use document counts over the whole corpus.
 """
 
 from __future__ import annotations
@@ -12,19 +12,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biblioflat.llm.encoding import encoder, tokenizer_path
 from biblioflat.llm.tables import read_table, written
-from biblioflat.session import work_location
-
-#: Sequences that are filled at the same time, at most, and neighbours that one pass looks up for all of them.
-SEEDS, CANDIDATES = 1 << 13, 1 << 17
-#: So many of the most frequent terms are compared by matrix products, in tiles of so many documents.
-FREQUENT, TILE = 1 << 12, 1 << 10
-#: Bits of a row's number within its partition.
-ROW_BITS = 33
+
+SHARD_TOKENS = 1 << 18
+#: So many of its rarest shared tokens decide where a document is sorted in.
+SORT_TOKENS = 3
 K1, B = 1.2, 0.75
 
 
@@ -41,8 +38,10 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int, id_col: str =
     return docs.select(F.col(id_col).cast("bigint"), F.col(text_col).cast("string")).mapInArrow(run, "doc_id bigint, ids binary")
 
 
-def token_weights(encoded: DataFrame) -> tuple[np.ndarray, float]:
-    """Inverse document frequency of each token id, and the mean document length, over all documents.
+def token_weights(encoded: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
+    """Inverse document frequency of each token id, its turn, and the mean document length, over all documents.
+
+    Turns count up from the rarest token that several documents have; tokens of one document come last.
 
     There is one count for each id of the tokenizer's vocabulary, which bounds what reaches the driver.
     Tokens in more than half of the documents get weight 0.
@@ -66,201 +65,107 @@ def token_weights(encoded: DataFrame) -> tuple[np.ndarray, float]:
     weights = np.zeros(max(counts, default=0) + 1, np.float32)
     found = np.fromiter(counts.values(), np.float64, len(counts))
     weights[np.fromiter(counts, np.int64, len(counts))] = np.maximum(0, np.log((documents - found + 0.5) / (found + 0.5)))
-    return weights, tokens / max(1, documents)
-
-
-class _Terms:
-    """Token ids renumbered from the most frequent to the rarest, without those of weight 0."""
-
-    def __init__(self, weights: np.ndarray):
-        known = np.flatnonzero(weights > 0)
-        known = known[np.argsort(weights[known], kind="stable")]
-        self.weights = weights[known]
-        self.numbers = np.full(len(weights), -1, np.int64)
-        self.numbers[known] = np.arange(len(known))
-
-
-def _document_terms(encoded: DataFrame, weights: np.ndarray, mean_length: float, starts: np.ndarray) -> DataFrame:
-    """Columns number (from 0, without gaps), size (in tokens), terms and their BM25 scores, for every document."""
-    shared = encoded.sparkSession.sparkContext.broadcast((_Terms(weights), starts))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, starts = shared.value
-        for batch in batches:
-            rows = batch.column(0).to_numpy()
-            sizes, terms, scores = [], [], []
-            for text in batch.column(1):
-                ids, counts = np.unique(np.frombuffer(text.as_buffer(), "<u4"), return_counts=True)
-                sizes.append(int(counts.sum()))
-                own = known.numbers[ids]
-                own, counts = own[own >= 0], counts[own >= 0]
-                terms.append(own.astype("<u4").tobytes())
-                scores.append((known.weights[own] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * sizes[-1] / mean_length))).astype("<f4").tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(starts[rows >> ROW_BITS] + (rows & ((1 << ROW_BITS) - 1))), pa.array(sizes, pa.int64()),
-                                              pa.array(terms, pa.binary()), pa.array(scores, pa.binary())], ["number", "size", "terms", "scores"])
-
-    return written(encoded.select("number", "ids").mapInArrow(run, "number bigint, size bigint, terms binary, scores binary"), "document-terms")
+    shared = np.array([t for t, n in sorted(counts.items(), key=lambda c: (c[1], c[0])) if n > 1], np.int64)
+    turns = np.full(len(weights), len(weights), np.int32)
+    turns[shared] = np.arange(len(shared))
+    return weights, turns, tokens / max(1, documents)
 
 
-def _joined(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers in all values of a binary column, and the row of each."""
-    values = column.to_pylist()
-    return np.frombuffer(b"".join(values), kind), np.repeat(np.arange(len(values)), [len(v) // 4 for v in values])
-
-
-def _fetch(documents: DataFrame, numbers: list[int]) -> dict[int, tuple[int, bytes]]:
-    """Size and terms of a few documents."""
-    shared = documents.sparkSession.sparkContext.broadcast(np.array(sorted(numbers)))
+def _related_together(encoded: DataFrame, turns: Broadcast) -> DataFrame:
+    """The documents in partitions by their rarest shared tokens. Many documents with the same ones are spread."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turn_of = turns.value[1]
         for batch in batches:
-            yield batch.filter(pa.array(np.isin(batch.column(0).to_numpy(), shared.value)))
-
-    rows = documents.select("number", "size", "terms").mapInArrow(run, "number bigint, size bigint, terms binary").toArrow()
-    shared.destroy()
-    return {n: (size, terms) for n, size, terms in zip(*(c.to_pylist() for c in rows.columns))}
-
-
-def _neighbours(documents: DataFrame, seeds: list[bytes], free: np.ndarray, most: int) -> list[list[tuple[int, int]]]:
-    """For each seed, given by its terms, the `most` best free documents of the corpus as (number, size), best first.
-
-    Documents without a common term are left out, so a shorter list holds all that are related.
-    """
-    terms, owners = _joined(pa.array(seeds, pa.binary()), "<u4")
-    frequent = terms < FREQUENT
-    marks = np.zeros((len(seeds), FREQUENT), bool)
-    marks[owners[frequent], terms[frequent]] = True
-    order = np.argsort(terms[~frequent], kind="stable")
-    shared = documents.sparkSession.sparkContext.broadcast((np.packbits(marks, axis=1), terms[~frequent][order], owners[~frequent][order], np.packbits(free)))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks, rare, rare_owners, free = shared.value
-        free = np.unpackbits(free).astype(bool)
-        best, near = np.zeros((len(marks), 0), np.float32), np.zeros((len(marks), 0), np.int64)
-        sizes: dict[int, int] = {}
-        for whole in batches:
-            whole = whole.filter(pa.array(free[whole.column(0).to_numpy()]))
-            for at in range(0, whole.num_rows, TILE):
-                batch = whole.slice(at, TILE)
-                numbers, (terms, rows), (scores, _) = batch.column(0).to_numpy(), _joined(batch.column(2), "<u4"), _joined(batch.column(3), "<f4")
-                frequent = terms < FREQUENT
-                table = np.zeros((len(numbers), FREQUENT), np.float32)
-                table[rows[frequent], terms[frequent]] = scores[frequent]
-                found = np.empty((len(marks), len(numbers)), np.float32)
-                for q in range(0, len(marks), TILE):
-                    found[q:q + TILE] = np.unpackbits(marks[q:q + TILE], axis=1).astype(np.float32) @ table.T
-                terms, rows, scores = terms[~frequent], rows[~frequent], scores[~frequent]
-                first = np.searchsorted(rare, terms)
-                counts = np.searchsorted(rare, terms, "right") - first
-                places = np.repeat(first - (np.cumsum(counts) - counts), counts) + np.arange(int(counts.sum()))
-                np.add.at(found.reshape(-1), rare_owners[places] * len(numbers) + np.repeat(rows, counts), np.repeat(scores, counts))
-                best, near = np.hstack([best, found]), np.hstack([near, np.broadcast_to(numbers, found.shape)])
-                if best.shape[1] > most:
-                    kept = np.argpartition(best, best.shape[1] - most, axis=1)[:, -most:]
-                    best, near = np.take_along_axis(best, kept, 1), np.take_along_axis(near, kept, 1)
-                sizes.update(zip(numbers.tolist(), batch.column(1).to_pylist()))
-        seed, place = np.nonzero(best)
-        near = near[seed, place]
-        yield pa.RecordBatch.from_arrays([pa.array(seed), pa.array(best[seed, place]), pa.array(near), pa.array([sizes[n] for n in near.tolist()], pa.int64())],
-                                         ["seed", "score", "number", "size"])
-
-    rows = documents.mapInArrow(run, "seed bigint, score float, number bigint, size bigint")
-    best = F.slice(F.sort_array(F.collect_list(F.struct("score", "number", "size")), asc=False), 1, most)
-    rows = rows.groupBy("seed").agg(best.alias("best")).select("seed", "best.number", "best.size").toArrow()
-    shared.destroy()
-    lists: list[list[tuple[int, int]]] = [[] for _ in seeds]
-    for seed, numbers, sizes in zip(*(c.to_pylist() for c in rows.columns)):
-        lists[seed] = list(zip(numbers, sizes))
-    return lists
-
-
-class _Open:
-    """A sequence that is being filled: its pieces (document, start, length), their total, and the seed's terms."""
-
-    def __init__(self):
-        self.pieces: list[tuple[int, int, int]] = []
-        self.used = 0
-        self.seed: int | None = None
-        self.terms = b""
+            keys = np.full((batch.num_rows, SORT_TOKENS), len(turn_of), np.int32)
+            for row, ids in zip(keys, batch.column(1)):
+                rarest = np.unique(turn_of[np.frombuffer(ids.as_buffer(), "<u4")])[:SORT_TOKENS]
+                row[:len(rarest)] = rarest
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.FixedSizeListArray.from_arrays(keys.ravel(), SORT_TOKENS).cast(pa.list_(pa.int32()))],
+                                             ["doc_id", "ids", "keys"])
+
+    order = [*[F.get("keys", F.lit(i)) for i in range(SORT_TOKENS)], F.col("doc_id"), F.xxhash64("ids")]
+    keyed = encoded.mapInArrow(run, "doc_id bigint, ids binary, keys array<int>")
+    return keyed.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "ids")
+
+
+class _Index:
+    """BM25 over the documents of one shard."""
+
+    def __init__(self, texts: list[np.ndarray], weights: np.ndarray, mean_length: float):
+        self.size = len(texts)
+        lengths = np.array([len(t) for t in texts])
+        owner = np.repeat(np.arange(self.size), lengths)
+        keys, counts = np.unique(np.concatenate(texts).astype(np.int64) * self.size + owner, return_counts=True)
+        tokens, self.docs = np.divmod(keys, self.size)
+        kept = weights[tokens] > 0
+        tokens, self.docs, counts = tokens[kept], self.docs[kept], counts[kept]
+        self.scores = weights[tokens] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[self.docs] / mean_length))
+        self.starts = np.flatnonzero(np.r_[True, tokens[1:] != tokens[:-1]]) if len(tokens) else np.empty(0, np.int64)
+        sizes = np.diff(np.r_[self.starts, len(tokens)])
+        order = np.argsort(self.docs, kind="stable")
+        self.terms = np.repeat(np.arange(len(self.starts)), sizes)[order]
+        self.bounds = np.searchsorted(self.docs[order], np.arange(self.size + 1))
+        self.sizes = sizes
+
+    def neighbours(self, doc: int) -> np.ndarray:
+        """Documents that share a weighted token with `doc`, best first."""
+        terms = self.terms[self.bounds[doc]:self.bounds[doc + 1]]
+        sizes = self.sizes[terms]
+        at = np.repeat(self.starts[terms] - (np.cumsum(sizes) - sizes), sizes) + np.arange(int(sizes.sum()))
+        scores = np.bincount(self.docs[at], weights=self.scores[at], minlength=self.size)
+        order = np.argsort(-scores, kind="stable")
+        return order[: np.count_nonzero(scores)]
 
 
 class _Sequences:
-    """Full sequences of `length` tokens, as pieces of documents."""
-
-    def __init__(self, length: int):
-        self.length, self.number = length, 0
-        self.rows: list[tuple[int, int, int, int, int]] = []
-
-    def add(self, to: _Open, doc: int, size: int, start: int = 0, length: int | None = None) -> bool:
-        """Appends a document's tokens from `start` to `size`; true if that filled the sequence. What is left over opens the next one."""
-        number, length = self.number, length or self.length
-        while start < size:
-            taken = min(size - start, length - to.used)
-            to.pieces.append((doc, start, taken))
-            start, to.used = start + taken, to.used + taken
-            if to.used == length:
-                offset = 0
-                for piece in to.pieces:
-                    self.rows.append((*piece, self.number, offset))
-                    offset += piece[2]
-                to.pieces, to.used, self.number = [], 0, self.number + 1
-        return self.number > number
-
-    def finish(self, unfilled: list[_Open]) -> None:
-        """Joins partly filled sequences to full ones and cuts the last tokens into sequences whose lengths are powers of two."""
-        left, last = sum(o.used for o in unfilled), _Open()
-        for doc, start, size in (p for o in unfilled for p in o.pieces):
-            end = start + size
-            while start < end:
-                length = self.length if left >= self.length else 1 << (left.bit_length() - 1)
-                taken = min(end - start, length - last.used)
-                if self.add(last, doc, start + taken, start, length):
-                    left -= length
-                start += taken
-
-
-def _fill(documents: DataFrame, total: int, tokens: int, length: int) -> Iterator[list[tuple[int, int, int, int, int]]]:
-    """Pieces (document, start, length, sequence, offset) of all documents, in lists of bounded size."""
-    out, free, next_seed = _Sequences(length), np.ones(total, bool), 0
-    most = width = max(1, min(SEEDS, tokens // length // 8))
-    every = [_Open() for _ in range(most)]
-    while free.any():
-        asking = every[:width]
-        # Few free documents at a time become seeds, so that most are still there to be neighbours.
-        for o in [o for o in asking if o.seed is None][:max(1, int(free.sum()) // 8)]:
-            next_seed += int(np.argmax(free[next_seed:]))
-            if free[next_seed]:
-                o.seed, free[next_seed] = next_seed, False
-        unread = {o.seed: o for o in asking if o.seed is not None and not o.terms}
-        for doc, (size, terms) in _fetch(documents, list(unread)).items() if unread else ():
-            o = unread[doc]
-            o.terms = terms
-            if not o.pieces or o.pieces[-1][0] != doc:
-                out.add(o, doc, size)
-            if not o.used or not terms:
-                o.seed, o.terms = None, b""
-        asking = [o for o in asking if o.seed is not None]
-        most_near = max(16, CANDIDATES // max(1, len(asking)))
-        waiting = 0
-        for o, near in zip(asking, _neighbours(documents, [o.terms for o in asking], free, most_near) if asking and free.any() else ()):
-            full = False
-            for doc, size in near:
-                if free[doc]:
-                    free[doc] = False
-                    full = out.add(o, doc, size)
-                    if full:  # what was cut off is the seed of the next one
-                        o.seed, o.terms = (doc if o.used else None), b""
-                        break
-            if not full and len(near) < most_near:  # no related document is left
-                o.seed, o.terms = None, b""
-            waiting += not full and len(near) == most_near
-        # Seeds that want the same documents wait for each other: fewer of them then get longer lists.
-        width = max(1, width // 2) if 2 * waiting > len(asking) else min(most, 2 * width)
-        if len(out.rows) >= 1_000_000:
-            yield out.rows
-            out.rows = []
-    out.finish(every)
-    yield out.rows
+    """Cuts documents, as they come, into sequences of `length` tokens."""
+
+    def __init__(self, length: int, first_id: int):
+        self.length, self.number, self.used = length, first_id, 0
+        self.open: list[tuple] = []
+        self.rows: list[tuple] = []
+
+    def add(self, doc: int | None, ids: np.ndarray) -> None:
+        at = 0
+        while at < len(ids):
+            size = min(len(ids) - at, self.length - self.used)
+            self.open.append((doc, at, ids[at:at + size], len(ids)))
+            at, self.used = at + size, self.used + size
+            if self.used == self.length:
+                self._close()
+
+    def _close(self) -> None:
+        offset = 0
+        for doc, start, ids, total in self.open:
+            self.rows.append((doc, start, len(ids), ids.tobytes(), total, self.number, offset))
+            offset += len(ids)
+        self.open, self.used, self.number = [], 0, self.number + 1
+
+    def finish(self) -> None:
+        """Cuts the last, partly filled sequence into shorter ones whose lengths are powers of two."""
+        rest, length = self.open, self.length
+        left = self.used
+        self.open, self.used = [], 0
+        while left:
+            self.length = 1 << (left.bit_length() - 1)
+            left -= self.length
+            while self.used < self.length:
+                doc, start, ids, total = rest.pop(0)
+                size = min(len(ids), self.length - self.used)
+                self.open.append((doc, start, ids[:size], total))
+                self.used += size
+                if size < len(ids):
+                    rest.insert(0, (doc, start + size, ids[size:], total))
+            self._close()
+        self.length = length
+
+    def take(self) -> pa.RecordBatch:
+        columns = list(zip(*self.rows)) or [()] * 7
+        self.rows = []
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
+                                          ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = 2048, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -269,28 +174,51 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = 2
     Columns: doc_id, start (the document's ids before the piece), length, ids (little-endian unsigned 32-bit
     integers), doc_tokens, sequence_id, offset (in the sequence). Every id of every row of `docs` lies in
     exactly one piece. Null and empty texts consist of the end id. Sequences are full, except that the last tokens of
-    the table make sequences of shorter lengths that are powers of two, so no padding is needed. Repeated
-    and null ids stay; an empty table gives an empty result; other columns are not read. The work grows with the
-    square of the number of documents, because seeds are compared with the whole corpus.
+    each partition make sequences of shorter lengths that are powers of two, so no padding is needed. Repeated
+    and null ids stay; an empty table gives an empty result; other columns are not read.
     """
-    spark = docs.sparkSession
-    encoded = written(encode_documents(docs, tokenizer, end_id, id_col, text_col).withColumn("number", F.monotonically_increasing_id()), "encoded")
-    weights, mean_length = token_weights(encoded)
-    counts = {r["part"]: r["count"] for r in encoded.groupBy(F.shiftright("number", ROW_BITS).alias("part")).count().collect()}
-    sizes = np.array([counts.get(p, 0) for p in range(max(counts, default=0) + 1)], np.int64)
-    starts, total = np.cumsum(sizes) - sizes, int(sizes.sum())
-    documents = _document_terms(encoded, weights, mean_length, starts)
-    path = work_location(spark, "pieces")
-    for rows in _fill(documents, total, round(mean_length * total), length):
-        number, *others = np.array(rows, np.int64).reshape(-1, 5).T
-        part = np.searchsorted(starts, number, "right") - 1
-        table = pa.table([(part << ROW_BITS) + number - starts[part], *others], ["number", "start", "length", "sequence_id", "offset"])
-        spark.createDataFrame(table).write.mode("append").parquet(path)
-    pieces = spark.read.schema("number bigint, start bigint, length bigint, sequence_id bigint, offset bigint").parquet(path)
-    cut = F.substring("ids", (4 * F.col("start") + 1).cast("int"), (4 * F.col("length")).cast("int"))
-    return (encoded.join(pieces, "number")
-            .select("doc_id", "start", "length", cut.alias("ids"), F.expr("octet_length(ids) div 4").alias("doc_tokens"), "sequence_id", "offset")
-            .repartition("sequence_id").sortWithinPartitions("sequence_id", "offset"))
+    encoded = written(encode_documents(docs, tokenizer, end_id, id_col, text_col), "encoded")
+    shared = docs.sparkSession.sparkContext.broadcast(token_weights(encoded))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, _, mean_length = shared.value
+        out = _Sequences(length, TaskContext.get().partitionId() << 32)
+        ids: list = []
+        texts: list[np.ndarray] = []
+        waiting = 0
+
+        def pack() -> None:
+            index, free = _Index(texts, weights, mean_length), np.ones(len(texts), bool)
+            for first in range(len(texts)):
+                if not free[first]:
+                    continue
+                free[first], seed = False, first
+                out.add(ids[first], texts[first])
+                while seed is not None and out.used:
+                    sequence, start, seed = out.number, seed, None
+                    for near in index.neighbours(start):
+                        if free[near]:
+                            free[near] = False
+                            out.add(ids[near], texts[near])
+                            if out.number != sequence:  # full; what was cut off is the seed of the next one
+                                seed = near
+                                break
+
+        for batch in batches:
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                ids.append(doc)
+                texts.append(np.frombuffer(text.as_buffer(), "<u4"))
+                waiting += len(texts[-1])
+                if waiting >= SHARD_TOKENS:
+                    pack()
+                    yield out.take()
+                    ids, texts, waiting = [], [], 0
+        if texts:
+            pack()
+        out.finish()
+        yield out.take()
+
+    return _related_together(encoded, shared).mapInArrow(run, "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint")
 
 
 def snapshot_packing(spark: SparkSession, root: str, tokenizer: str | None = None, end_id: int = 1) -> DataFrame:
