@@ -107,11 +107,18 @@ def find_secrets(docs: DataFrame, threshold: float = 0.5, labelled: DataFrame |
 
 
 def redact(docs: DataFrame, secrets: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """`docs` with every place of a found secret replaced by a placeholder; all rows and columns stay."""
-    own = (secrets.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("secret").alias("_secrets"))
-           .withColumn("_secrets", F.array_sort("_secrets", lambda a, b: F.length(b) - F.length(a))))
-    text = F.aggregate(F.coalesce("_secrets", F.array().cast("array<string>")), F.col(text_col), lambda t, s: F.replace(t, s, F.lit(PLACEHOLDER)))
-    return docs.join(own, docs[id_col] == own["_id"], "left").withColumn(text_col, text).select(*docs.columns)
+    """`docs` with every place of a found secret replaced by a placeholder; all rows and columns stay.
+
+    Rows with a null id lose the secrets found in any of them, and rows that share an id lose each other's. Null texts
+    stay null, and an empty table gives an empty one.
+    """
+    own = (secrets.groupBy("doc_id").agg(F.collect_set("secret").alias("secrets"))
+           .select("doc_id", F.array_sort("secrets", lambda a, b: F.length(b) - F.length(a)).alias("secrets")))
+    column = lambda name: F.col(f"d.`{name}`")
+    found = F.coalesce("found.secrets", F.array().cast("array<string>"))
+    text = F.aggregate(found, column(text_col), lambda t, s: F.replace(t, s, F.lit(PLACEHOLDER))).alias(text_col)
+    return (docs.alias("d").join(own.alias("found"), column(id_col).eqNullSafe(F.col("found.doc_id")), "left")
+            .select(*[text if c == text_col else column(c) for c in docs.columns]))
 
 
 def snapshot_secrets(spark: SparkSession, root: str) -> DataFrame:
