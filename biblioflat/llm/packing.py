@@ -25,20 +25,21 @@ SORT_TOKENS = 3
 K1, B = 1.2, 0.75
 
 
-def encode_documents(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Columns doc_id and ids (little-endian unsigned 32-bit integers, the end id last) for every row."""
+def encode_documents(docs: DataFrame, tokenizer: str, end_id: int, kind: str = "<u4", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Columns doc_id and ids (little-endian unsigned integers of the numpy type `kind`, the end id last) for every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer).encode_all, np.array([end_id], "<u4").tobytes()
+        stored = (lambda ids: ids) if kind == "<u4" else lambda ids: np.frombuffer(ids, "<u4").astype(kind).tobytes()
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([ids + end for ids in encode(batch.column(1))], pa.binary())], ["doc_id", "ids"])
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([stored(ids + end) for ids in encode(batch.column(1))], pa.binary())], ["doc_id", "ids"])
 
     return docs.select(F.col(id_col).cast("bigint"), F.col(text_col).cast("string")).mapInArrow(run, "doc_id bigint, ids binary")
 
 
-def token_weights(encoded: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
+def token_weights(encoded: DataFrame, kind: str = "<u4") -> tuple[np.ndarray, np.ndarray, float]:
     """Inverse document frequency of each token id, its turn, and the mean document length, over all documents.
 
     Turns count up from the rarest token that several documents have; tokens of one document come last.
@@ -51,11 +52,12 @@ def token_weights(encoded: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
         counts, documents, tokens = np.zeros(1 << 16, np.int64), 0, 0
         for batch in batches:
             for ids in batch.column(0):
-                known = np.unique(np.frombuffer(ids.as_buffer(), "<u4"))
+                ids = np.frombuffer(ids.as_buffer(), kind)
+                known = np.unique(ids)
                 if known[-1] >= len(counts):
                     counts = np.pad(counts, (0, int(known[-1]) + 1 - len(counts)))
                 counts[known] += 1
-                documents, tokens = documents + 1, tokens + len(ids.as_buffer()) // 4
+                documents, tokens = documents + 1, tokens + len(ids)
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(np.r_[-2, -1, used]), pa.array(np.r_[documents, tokens, counts[used]])], ["token", "n"])
 
@@ -71,7 +73,7 @@ def token_weights(encoded: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
     return weights, turns, tokens / max(1, documents)
 
 
-def _related_together(encoded: DataFrame, turns: Broadcast) -> DataFrame:
+def _related_together(encoded: DataFrame, turns: Broadcast, kind: str) -> DataFrame:
     """The documents in partitions by their rarest shared tokens. Many documents with the same ones are spread."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +81,7 @@ def _related_together(encoded: DataFrame, turns: Broadcast) -> DataFrame:
         for batch in batches:
             keys = np.full((batch.num_rows, SORT_TOKENS), len(turn_of), np.int32)
             for row, ids in zip(keys, batch.column(1)):
-                rarest = np.unique(turn_of[np.frombuffer(ids.as_buffer(), "<u4")])[:SORT_TOKENS]
+                rarest = np.unique(turn_of[np.frombuffer(ids.as_buffer(), kind)])[:SORT_TOKENS]
                 row[:len(rarest)] = rarest
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.FixedSizeListArray.from_arrays(keys.ravel(), SORT_TOKENS).cast(pa.list_(pa.int32()))],
                                              ["doc_id", "ids", "keys"])
@@ -138,7 +140,7 @@ class _Sequences:
     def _close(self) -> None:
         offset = 0
         for doc, start, ids, total in self.open:
-            self.rows.append((doc, start, len(ids), ids.tobytes(), total, self.number, offset))
+            self.rows.append((doc, start, len(ids), ids.astype("<u4").tobytes(), total, self.number, offset))
             offset += len(ids)
         self.open, self.used, self.number = [], 0, self.number + 1
 
@@ -177,8 +179,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = 2
     each partition make sequences of shorter lengths that are powers of two, so no padding is needed. Repeated
     and null ids stay; an empty table gives an empty result; other columns are not read.
     """
-    encoded = written(encode_documents(docs, tokenizer, end_id, id_col, text_col), "encoded")
-    shared = docs.sparkSession.sparkContext.broadcast(token_weights(encoded))
+    # Ids of most vocabularies fit in 16 bits, which halves what is stored and shuffled.
+    kind = "<u2" if max(end_id + 1, encoder(tokenizer).tokenizer.get_vocab_size()) <= 1 << 16 else "<u4"
+    encoded = written(encode_documents(docs, tokenizer, end_id, kind, id_col, text_col), "encoded")
+    shared = docs.sparkSession.sparkContext.broadcast(token_weights(encoded, kind))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, _, mean_length = shared.value
@@ -207,7 +211,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = 2
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids.append(doc)
-                texts.append(np.frombuffer(text.as_buffer(), "<u4"))
+                texts.append(np.frombuffer(text.as_buffer(), kind))
                 waiting += len(texts[-1])
                 if waiting >= SHARD_TOKENS:
                     pack()
@@ -218,7 +222,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = 2
         out.finish()
         yield out.take()
 
-    return _related_together(encoded, shared).mapInArrow(run, "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint")
+    return _related_together(encoded, shared, kind).mapInArrow(run, "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint")
 
 
 def snapshot_packing(spark: SparkSession, root: str, tokenizer: str | None = None, end_id: int = 1) -> DataFrame:
