@@ -25,6 +25,14 @@ SORT_TOKENS = 3
 K1, B = 1.2, 0.75
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order, several times faster than np.unique on short arrays."""
+    values = np.sort(values)
+    first = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=first[1:])
+    return values[first]
+
+
 def encode_documents(docs: DataFrame, tokenizer: str, end_id: int, kind: str = "<u4", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Columns doc_id and ids (little-endian unsigned integers of the numpy type `kind`, the end id last) for every row."""
 
@@ -53,7 +61,7 @@ def token_weights(encoded: DataFrame, kind: str = "<u4") -> tuple[np.ndarray, np
         for batch in batches:
             for ids in batch.column(0):
                 ids = np.frombuffer(ids.as_buffer(), kind)
-                known = np.unique(ids)
+                known = _distinct(ids)
                 if known[-1] >= len(counts):
                     counts = np.pad(counts, (0, int(known[-1]) + 1 - len(counts)))
                 counts[known] += 1
@@ -81,7 +89,7 @@ def _related_together(encoded: DataFrame, turns: Broadcast, kind: str) -> DataFr
         for batch in batches:
             keys = np.full((batch.num_rows, SORT_TOKENS), len(turn_of), np.int32)
             for row, ids in zip(keys, batch.column(1)):
-                rarest = np.unique(turn_of[np.frombuffer(ids.as_buffer(), kind)])[:SORT_TOKENS]
+                rarest = _distinct(turn_of[np.frombuffer(ids.as_buffer(), kind)])[:SORT_TOKENS]
                 row[:len(rarest)] = rarest
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.FixedSizeListArray.from_arrays(keys.ravel(), SORT_TOKENS).cast(pa.list_(pa.int32()))],
                                              ["doc_id", "ids", "keys"])
