@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biblioflat.functions.fields import ID_PREFIX, entity_url
-from biblioflat.operators.pairs import numbered_in_order, pairs_within
+from biblioflat.operators.pairs import pairs_in_cells, pairs_within
 from biblioflat.operators.ranking import ordered_positions, positions_within, top_k
 from biblioflat.operators.records import first_seen_lines, require_id
 from biblioflat.plans import flat_tables
@@ -115,8 +115,7 @@ def nested_collaborator_counts(work_records: DataFrame, author_id: str | Column)
 def author_pairs(authorships: DataFrame) -> DataFrame:
     """Unordered pairs of distinct authors sharing works, with the shared-work count.
 
-    Authors are numbered in the order of their ids, so that pairs hold two numbers until they
-    are counted. Works with many authors are cut into blocks, and no task makes all their pairs.
+    Pairs are made in the task that counts them and are never shuffled.
     """
     return _pairs(authorships.select("work_id", F.col("author_id").alias("m")), "author_a", "author_b")
 
@@ -129,11 +128,9 @@ def institution_pairs(authorships: DataFrame) -> DataFrame:
 
 
 def _pairs(members: DataFrame, a: str, b: str) -> DataFrame:
-    m, numbers = numbered_in_order(members.distinct(), "m")
-    pairs = pairs_within(m.withColumnRenamed("no", "_a"), m.withColumnRenamed("no", "_b"), "work_id")
-    counts = pairs.where("_a < _b").groupBy("_a", "_b").agg(F.count(F.lit(1)).alias("n_works"))
-    return (counts.join(numbers.select(F.col("no").alias("_a"), F.col("m").alias(a)), "_a")
-            .join(numbers.select(F.col("no").alias("_b"), F.col("m").alias(b)), "_b").select(a, b, "n_works"))
+    m = stored(members.where("m IS NOT NULL").distinct(), "members")
+    pairs = pairs_in_cells(m.withColumnRenamed("m", a), m.withColumnRenamed("m", b), "work_id", a, b)
+    return pairs.where(F.col(a) < F.col(b)).groupBy("cell", a, b).agg(F.count(F.lit(1)).alias("n_works")).drop("cell")
 
 
 def affiliations(authorships: DataFrame, works: DataFrame) -> DataFrame:
