@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from biblioflat.plans.coauthors import author_pairs
+from biblioflat.plans.coauthors import author_pairs, institution_pairs
 
 
 def test_author_pairs_are_not_shuffled(spark, capsys):
@@ -12,3 +12,12 @@ def test_author_pairs_are_not_shuffled(spark, capsys):
     assert "Exchange hashpartitioning(author_a" not in (plan := capsys.readouterr().out) and "Join" in plan
     assert plan.count("_a#") == plan.count("author_a#")  # ids aren't replaced by numbers that two more joins resolve
     assert {tuple(r) for r in found.collect()} == {("A1", "A2", 2), ("A1", "A3", 1), ("A2", "A3", 1)}
+
+
+def test_institution_pairs_are_not_shuffled(spark, capsys):
+    rows = spark.createDataFrame([("W1", "I1"), ("W1", "I2"), ("W2", "I2"), ("W2", "I1"), ("W2", None)], "work_id string, institution_id string")
+    found = institution_pairs(rows)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "Exchange hashpartitioning(institution_a" not in plan and plan.count("_a#") == plan.count("institution_a#")
+    assert [tuple(r) for r in found.collect()] == [("I1", "I2", 2)]
