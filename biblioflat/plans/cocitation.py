@@ -5,25 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from biblioflat.operators.pairs import numbered_in_order, pairs_within
+from biblioflat.operators.pairs import numbered_in_order, pairs_in_cells
 from biblioflat.plans.flat_tables import WORKS_REFERENCED_WORKS_SQL, flat_table
-from biblioflat.session import stored
 
 
 def cocited(references: DataFrame, k: int = 10) -> DataFrame:
     """For each referenced work, the k works cited together with it most often.
 
     Columns: work_id, cocited_id, n_cociting (distinct works that cite both) and rank. Ties are broken by the smaller
-    cocited_id. Cited works are numbered in the order of their ids, so that the many pairs hold two numbers each.
-    Long reference lists are cut into blocks, and each partition ranks its own pairs before they are shuffled.
+    cocited_id. Cited works are numbered in the order of their ids. Each one's task gets the reference lists that name it,
+    and makes, counts and ranks its pairs there.
     """
     links, numbers = numbered_in_order(references.select("work_id", "referenced_work_id").distinct(), "referenced_work_id")
-    counts = (pairs_within(links.withColumnRenamed("no", "a"), links.withColumnRenamed("no", "b"), "work_id").where("a < b")
-              .groupBy("a", "b").agg(F.count("*").alias("n_cociting")))
-    both = stored(counts, "cocited").select("n_cociting", F.explode(F.array(F.struct("a", "b"), F.struct(
-        F.col("b").alias("a"), F.col("a").alias("b")))).alias("pair")).select("pair.*", "n_cociting")
-    order = Window.partitionBy("a").orderBy(F.desc("n_cociting"), "b")
-    best = both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    pairs = pairs_in_cells(links.withColumnRenamed("no", "a"), links.withColumnRenamed("no", "b"), "work_id", "a", "b", whole=True)
+    counts = pairs.where("a <> b").groupBy("cell", "a", "b").agg(F.count("*").alias("n_cociting"))
+    order = Window.partitionBy("cell", "a").orderBy(F.desc("n_cociting"), "b")
+    best = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).drop("cell")
     return (best.join(numbers.select(F.col("no").alias("a"), F.col("referenced_work_id").alias("work_id")), "a")
             .join(numbers.select(F.col("no").alias("b"), F.col("referenced_work_id").alias("cocited_id")), "b")
             .select("work_id", "cocited_id", "n_cociting", "rank"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from biblioflat import session
 from biblioflat.plans.coauthors import author_pairs, institution_pairs
+from biblioflat.plans.cocitation import cocited
 
 
 def test_author_pairs_are_not_shuffled(spark, capsys):
@@ -21,3 +23,11 @@ def test_institution_pairs_are_not_shuffled(spark, capsys):
     plan = capsys.readouterr().out
     assert "Exchange hashpartitioning(institution_a" not in plan and plan.count("_a#") == plan.count("institution_a#")
     assert [tuple(r) for r in found.collect()] == [("I1", "I2", 2)]
+
+
+def test_cocited_pairs_are_ranked_without_storing_them(spark, monkeypatch):
+    labels, real = [], session.work_location
+    monkeypatch.setattr(session, "work_location", lambda spark, label: labels.append(label) or real(spark, label))
+    rows = spark.createDataFrame([("W1", "X"), ("W1", "Y"), ("W2", "Y"), ("W2", "X"), ("W2", "Z")], "work_id string, referenced_work_id string")
+    assert {tuple(r) for r in cocited(rows, 1).collect()} == {("X", "Y", 2, 1), ("Y", "X", 2, 1), ("Z", "X", 1, 1)}
+    assert "cocited" not in labels
