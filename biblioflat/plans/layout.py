@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 import uuid
 from functools import reduce
-from operator import and_
+from operator import add, and_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,6 +32,9 @@ from biblioflat.sources.tables_io import finish_publishing, path_exists, publish
 # at scale while letting a task's output stay bounded.
 ROW_GROUPS_PER_FILE = 10
 
+# Files of wide rows, such as works with their abstracts, hold fewer rows: about this many bytes before compression.
+FILE_BYTES = 512 * 1024 * 1024
+
 LAYOUT_SUMMARY = "table_name string, sort_keys string, row_group_rows int, n_rows bigint"
 
 # Hidden from table readers by its first letter.
@@ -50,7 +53,14 @@ def _overfull(df: DataFrame, keys: list[str], most: int) -> DataFrame:
     return stored(df.groupBy(*named).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > most).drop("_n"), "overfull-keys")
 
 
-def clustered(df: DataFrame, keys: list[str], row_group_rows: int, n_rows: int) -> DataFrame:
+def _rows_and_bytes(df: DataFrame) -> tuple[int, int]:
+    """The rows of `df`, and about the bytes of their values."""
+    size = reduce(add, [F.coalesce(F.octet_length(c), F.lit(0)) if t == "string" else F.lit(8) for c, t in df.dtypes])
+    n_rows, n_bytes = df.agg(F.count(F.lit(1)), F.sum(size.cast("long"))).first()
+    return n_rows, n_bytes or 0
+
+
+def clustered(df: DataFrame, keys: list[str], row_group_rows: int, n_rows: int, n_bytes: int = 0) -> DataFrame:
     """Range-partition on the keys and sort each partition: disjoint ascending key ranges.
 
     Rows with equal keys stay in one file, ordered by their remaining columns, so a rewrite of
@@ -58,7 +68,8 @@ def clustered(df: DataFrame, keys: list[str], row_group_rows: int, n_rows: int)
     spread over several files, by those remaining columns.
     """
     most = row_group_rows * ROW_GROUPS_PER_FILE
-    parts = max(1, math.ceil(n_rows / most))
+    parts = max(1, math.ceil(n_rows / most), math.ceil(n_bytes / FILE_BYTES))
+    most = min(most, max(1, math.ceil(n_rows / parts)))
     rest = [c for c in df.columns if c not in keys]
     order = sort_order(list(keys) + rest)
     if parts == 1:
@@ -76,11 +87,11 @@ def rewrite_sorted(spark: SparkSession, df: DataFrame, target: str, keys: list[s
     `files`, the snapshot files that the rows come from, are stored inside the table's folder, so
     that both are published in the same move.
     """
-    n_rows = df.count()
+    n_rows, n_bytes = _rows_and_bytes(df)
     staged = f"{target.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
     if files is not None:
         files.write.parquet(f"{staged}/{COVERED_FILES}")
-    written = write_counted(clustered(df, keys, row_group_rows, n_rows), staged, mode="append",
+    written = write_counted(clustered(df, keys, row_group_rows, n_rows, n_bytes), staged, mode="append",
                             row_group_rows=row_group_rows, bloom_column=keys[0])
     publish(spark, staged, target, previous_dir)
     return written
