@@ -8,6 +8,7 @@ as a DataFrame and checkpoints each hop, so neither grows on the driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,9 @@ DEFAULT_SEEDS = tuple(f"{ID_PREFIX}W{i}" for i in range(1, 6))
 
 Seeds = Iterable[str] | DataFrame
 
+#: Edges for each task that removes repeated ids from a step of `hops`.
+EDGES_PER_TASK = 1_000_000
+
 
 def _in(col: str, seeds: Seeds):
     """Filter function keeping rows whose `col` is a seed."""
@@ -65,7 +69,7 @@ def neighbourhood(edges: DataFrame, seeds: Seeds, direction: str = "both") -> Da
     return out.distinct()
 
 
-def _step(edges: DataFrame, frontier: DataFrame, direction: str) -> DataFrame:
+def _step(edges: DataFrame, frontier: DataFrame, direction: str, tasks: int) -> DataFrame:
     """Distinct ids one edge away from the frontier ids, in the traversal direction.
 
     Each side is a semi-join of the edge scan (two columns) against the frontier. The
@@ -84,7 +88,7 @@ def _step(edges: DataFrame, frontier: DataFrame, direction: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.distinct()
+    return out.repartition(tasks, "work_id").distinct()
 
 
 def hops(edges: DataFrame, seeds: Seeds, k: int = 3, direction: str = "both") -> DataFrame:
@@ -92,7 +96,8 @@ def hops(edges: DataFrame, seeds: Seeds, k: int = 3, direction: str = "both") ->
 
     Breadth-first: each round steps from the frontier along the edges and removes
     ids already reached with an anti-join. Only the new ids of a round are stored, so
-    plans stay short and the planner knows the frontier's size.
+    plans stay short and the planner knows the frontier's size. The number of tasks follows
+    the number of edges, so that a task holds as many ids for any input.
     """
     spark = edges.sparkSession
     if direction not in ("both", "citing", "cited"):
@@ -103,9 +108,10 @@ def hops(edges: DataFrame, seeds: Seeds, k: int = 3, direction: str = "both") ->
     else:
         frontier = spark.createDataFrame([(s,) for s in sorted(set(seeds))], "node string")
     frontier = stored(frontier, "hop")
+    tasks = max(1, math.ceil(edges.count() / EDGES_PER_TASK))
     reached = spark.createDataFrame([], "work_id string, hop int")
     for h in range(1, k + 1):
-        step = _step(edges, frontier, direction)
+        step = _step(edges, frontier, direction, tasks)
         new = stored(step.join(reached.select("work_id"), "work_id", "left_anti"), "hop")
         reached = reached.unionByName(new.select("work_id", F.lit(h).alias("hop")))
         if new.isEmpty():
