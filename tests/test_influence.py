@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from biblioflat.plans import influence as plan
 from biblioflat.plans.flat_tables import flat_table
-from biblioflat.plans.influence import influence, work_influence
+from biblioflat.plans.influence import DAMPING, TOLERANCE, influence, work_influence
+from biblioflat.session import BucketedTables
 
 
 def exact(ids, links, rounds=400) -> dict:
@@ -47,6 +49,24 @@ def test_small_graphs(spark, links):
     assert spark.catalog.listTables() == []
 
 
+def test_settled_works_pass_nothing_on(spark, monkeypatch):
+    unsettled = []
+
+    class Noted(BucketedTables):
+        def store(self, df, label):
+            table = super().store(df, label)
+            if label == "influence":
+                unsettled.append(table.where(f"abs(rest) > {TOLERANCE * (1 - DAMPING)}").count())
+            return table
+
+    monkeypatch.setattr(plan, "BucketedTables", Noted)
+    works = spark.createDataFrame([(i,) for i in "abcde"], "id string")
+    links = [("a", "b"), ("b", "a"), ("c", "a"), ("d", "a"), ("e", "b")]  # only a and b are cited
+    got = influence(works, spark.createDataFrame(links, "work_id string, referenced_work_id string")).collect()
+    assert agrees(got, exact(set("abcde"), set(links)))
+    assert unsettled[0] == 5 and max(unsettled[2:]) <= 2 and unsettled[-1] == 0
+
+
 def test_no_works(spark):
     empty = spark.createDataFrame([], "id string")
     assert influence(empty, spark.createDataFrame([], "work_id string, referenced_work_id string")).collect() == []
