@@ -35,6 +35,9 @@ ROW_GROUPS_PER_FILE = 10
 # Files of wide rows, such as works with their abstracts, hold fewer rows: about this many bytes before compression.
 FILE_BYTES = 512 * 1024 * 1024
 
+# Groups of keys that are counted together for each file, when keys with more rows than a file takes are looked for.
+KEY_GROUPS_PER_FILE = 64
+
 LAYOUT_SUMMARY = "table_name string, sort_keys string, row_group_rows int, n_rows bigint"
 
 # Hidden from table readers by its first letter.
@@ -47,10 +50,20 @@ def sort_order(keys: tuple[str, ...] | list[str]):
     return [F.col(k).asc_nulls_last() for k in keys]
 
 
-def _overfull(df: DataFrame, keys: list[str], most: int) -> DataFrame:
-    """The key values that more than `most` rows share, under the names _k0, _k1, ..."""
+def _overfull(df: DataFrame, keys: list[str], most: int, parts: int) -> DataFrame | None:
+    """The key values that more than `most` rows share, under the names _k0, _k1, ...; None if there are none.
+
+    Rows are first counted by a short hash of their keys. Only keys whose hash has too many rows are then counted one by
+    one, so a table of many different keys isn't shuffled for it.
+    """
+    group = F.pmod(F.xxhash64(*keys), F.lit(parts * KEY_GROUPS_PER_FILE))
+    # At most one group for each file has so many rows.
+    crowded = [r[0] for r in df.groupBy(group.alias("_group")).count().where(F.col("count") > most).select("_group").collect()]
+    if not crowded:
+        return None
     named = [F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]
-    return stored(df.groupBy(*named).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > most).drop("_n"), "overfull-keys")
+    counted = df.where(group.isin(crowded)).groupBy(*named).agg(F.count(F.lit(1)).alias("_n"))
+    return stored(counted.where(F.col("_n") > most).drop("_n"), "overfull-keys")
 
 
 def _rows_and_bytes(df: DataFrame) -> tuple[int, int]:
@@ -74,8 +87,11 @@ def clustered(df: DataFrame, keys: list[str], row_group_rows: int, n_rows: int,
     order = sort_order(list(keys) + rest)
     if parts == 1:
         return df.repartition(1).sortWithinPartitions(*order)
+    overfull = _overfull(df, keys, most, parts)
+    if overfull is None:
+        return df.repartitionByRange(parts, *sort_order(keys)).sortWithinPartitions(*order)
     same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)])
-    marked = df.join(_overfull(df, keys, most).withColumn("_overfull", F.lit(True)), same, "left")
+    marked = df.join(overfull.withColumn("_overfull", F.lit(True)), same, "left")
     ranges = sort_order(keys) + [F.when(F.col("_overfull"), F.col(c)).asc_nulls_last() for c in rest]
     return marked.repartitionByRange(parts, *ranges).select(*df.columns).sortWithinPartitions(*order)
 

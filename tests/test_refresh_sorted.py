@@ -69,6 +69,19 @@ def test_equal_keys_share_a_file_unless_they_overfill_it(spark, tmp_path, monkey
     assert clustered(rows, ["k"], 50, 400).count() == 400
 
 
+def test_different_keys_are_shuffled_only_once(spark, monkeypatch, capsys):
+    """Neither a count by key nor a join with the keys that overfill a file comes before the rows are dealt to files."""
+    monkeypatch.setattr(layout, "ROW_GROUPS_PER_FILE", 1)
+    labels, real = [], layout.stored
+    monkeypatch.setattr(layout, "stored", lambda df, label: labels.append(label) or real(df, label))
+    rows = spark.range(4000).selectExpr("concat('k', id) AS k", "id AS v")
+    found = clustered(rows, ["k"], 500, 4000)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert labels == [] and "Join" not in plan and plan.count("Exchange") == 1
+    assert found.count() == 4000
+
+
 @pytest.mark.parametrize("moved", [True, False])
 def test_next_run_finds_a_table_after_a_stop_between_both_moves(spark, tmp_path, moved):
     target = str(tmp_path / "topics.parquet")
